@@ -1,0 +1,72 @@
+"""Scoring a new data drop against books learned on earlier data.
+
+The drop is appended to the event store as its own batch (duplicates kept).
+Books come from history only.  Expected values and alerts are stored by day,
+and only the drop's days are rewritten, so stored results of earlier days stay
+exactly as they were.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import posixpath
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from faultline.operators import books as bk
+from faultline.operators import detect, expected, incidents
+from faultline.plans.inputs import Inputs
+from faultline.plans.nightly import TRAIN_END, TRAIN_START, run_store
+from faultline.schemas import EVENT_COLUMNS
+from faultline.sources.tables import read_event_store, read_table, refresh_table, store_events, write_partitions
+
+
+def score_new_batch(
+    inputs: Inputs,
+    drop_start: dt.datetime,
+    train_start: str = TRAIN_START,
+    train_end: str = TRAIN_END,
+    store: str | None = None,
+) -> DataFrame:
+    """Append the drop (events at or after ``drop_start``), rescore its days and
+    return their incident timeline rows.  Volume scores use every stored day."""
+    spark = inputs.spark
+    root = store or run_store(inputs, "batches")
+    events_path = posixpath.join(root, "events")
+    all_events = inputs.events()
+    history = all_events.where(F.col("event_time") < F.lit(drop_start))
+    drop = all_events.where(F.col("event_time") >= F.lit(drop_start))
+    store_events(history, events_path, "history")
+
+    dims = inputs.dims()
+    stored = read_event_store(spark, events_path).select(*EVENT_COLUMNS)
+    for name, build in (
+        ("price_book", lambda: bk.price_book(stored, dims, train_start, train_end)),
+        ("fill_book", lambda: bk.fill_book(stored, dims, train_start, train_end)),
+    ):
+        refresh_table(build(), posixpath.join(root, name))
+    price = read_table(spark, posixpath.join(root, "price_book"))
+    fill = read_table(spark, posixpath.join(root, "fill_book"))
+
+    store_events(drop, events_path, f"drop-{drop_start:%Y%m%dT%H%M%S}")
+    drop_day = drop_start.date()
+    months = [m for m in _months_from(drop_day, spark, events_path)]
+    recent = read_event_store(spark, events_path, months).where(F.to_date("event_time") >= F.lit(drop_day)).select(*EVENT_COLUMNS)
+
+    rev_path, fill_path = posixpath.join(root, "expected_revenue_1d"), posixpath.join(root, "expected_fills_1d")
+    write_partitions(expected.expected_revenue_1d(recent, dims, price), rev_path, ["day"])
+    write_partitions(expected.expected_fills_1d(recent, dims, fill), fill_path, ["day"])
+    rev = spark.read.parquet(rev_path).where(F.col("day") >= F.lit(drop_day))
+    fil = spark.read.parquet(fill_path).where(F.col("day") >= F.lit(drop_day))
+
+    alerts = detect.score_alerts(fil, rev)
+    daily = detect.daily_requests(read_event_store(spark, events_path).select("event_time"))
+    volume = detect.volume_alerts(daily).where(F.col("day") >= F.lit(drop_day))
+    return incidents.incident_timeline(incidents.collapse_incidents(alerts), volume)
+
+
+def _months_from(day: dt.date, spark, events_path: str) -> list[str]:
+    rows = read_event_store(spark, events_path).select("month").distinct().collect()
+    first = f"{day:%Y%m}"
+    return sorted(r["month"] for r in rows if r["month"] >= first)
