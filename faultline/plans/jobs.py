@@ -286,8 +286,8 @@ def top_segment(rollup_1h: DataFrame, metric: str, win: rca.Windows) -> tuple[st
     return (top["dimension"], seg["segment"]) if seg is not None else None
 
 
-def rca_seg(spark: SparkSession, data_dir: str, metric: str = "fill_rate", dim: str | None = None, win: rca.Windows = FILL_WINDOWS) -> DataFrame:
-    """Rate/mix split of ``dim`` (default: the most concentrated dimension)."""
+def rca_seg(spark: SparkSession, data_dir: str, metric: str = "fill_rate", dim: str | None = "os_version", win: rca.Windows = FILL_WINDOWS) -> DataFrame:
+    """Rate/mix split of ``dim``; ``None`` picks the most concentrated dimension."""
     rollup = build_marginal_1h(_inputs(spark, data_dir))
     if dim is None:
         suspect = top_segment(rollup, metric, win)
