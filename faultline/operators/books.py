@@ -55,28 +55,31 @@ def with_tier_driver(events: DataFrame, dims: Dimensions, name: str = "tier") ->
     return attach_labels(events, dims, "apps", ["publisher_tier"], default=MISSING_DRIVER, rename={"publisher_tier": name})
 
 
-def price_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> DataFrame:
-    """Pooled eCPM per country x ad format over the impressions of the training weekdays.
+def training_cells(events: DataFrame, dims: Dimensions, start: str, end: str) -> DataFrame:
+    """Training weekdays summed per (day, tier, country, ad_format): requests,
+    fills, impressions and the revenue of impression rows.
 
-    ecpm = 1000 x sum(revenue) / impressions.  Columns: country, ad_format, ecpm.
+    Both books are read from this small table, so the training window is
+    scanned and labelled once.  Its size is bounded by days x driver values,
+    whatever the traffic.
     """
-    train = training_window(events, start, end).where(F.col("is_impression") == 1)
-    priced = with_country_driver(train, dims)
-    return priced.groupBy("country", "ad_format").agg(
-        (F.sum("revenue") * 1000.0 / F.count(F.lit(1))).alias("ecpm")
+    train = with_tier_driver(with_country_driver(training_window(events, start, end), dims), dims)
+    return train.groupBy(day_of("event_time").alias("day"), "tier", "country", "ad_format").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.col("is_filled").cast("long")).alias("fills"),
+        F.sum(F.col("is_impression").cast("long")).alias("impressions"),
+        F.sum(F.when(F.col("is_impression") == 1, F.col("revenue")).otherwise(F.lit(0.0))).alias("imp_revenue"),
     )
 
 
-def daily_cell_rates(events: DataFrame, driver: str, num: Column, den: Column) -> DataFrame:
-    """num/den per (driver, ad_format, day); NULL when den is 0."""
-    return (
-        events.groupBy(driver, "ad_format", day_of("event_time").alias("day"))
-        .agg(num.alias("_num"), den.alias("_den"))
-        .select(driver, "ad_format", "day", "_num", "_den", ratio("_num", "_den").alias("rate"))
-    )
+def price_book_from_cells(cells: DataFrame) -> DataFrame:
+    """Pooled eCPM per country x ad format: 1000 x revenue / impressions over
+    the impression rows of the training weekdays.  Columns: country, ad_format, ecpm."""
+    agg = cells.groupBy("country", "ad_format").agg(F.sum("imp_revenue").alias("_rev"), F.sum("impressions").alias("_imps"))
+    return agg.where(F.col("_imps") > 0).select("country", "ad_format", (F.col("_rev") * 1000.0 / F.col("_imps")).alias("ecpm"))
 
 
-def fill_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> DataFrame:
+def fill_book_from_cells(cells: DataFrame) -> DataFrame:
     """Fill and render rates per tier x ad format: the upper median of the daily rates.
 
     Daily fill = fills / requests, daily render = impressions / fills (no value
@@ -84,16 +87,36 @@ def fill_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> Data
     shrugs off an incident that hit a few training days.
     Columns: tier, ad_format, fill_rate, render_rate.
     """
-    train = with_tier_driver(training_window(events, start, end), dims)
-    daily = train.groupBy("tier", "ad_format", day_of("event_time").alias("day")).agg(
-        ratio(F.sum("is_filled"), F.count(F.lit(1))).alias("fill"),
-        ratio(F.sum("is_impression"), F.sum("is_filled")).alias("render"),
+    daily = cells.groupBy("tier", "ad_format", "day").agg(
+        ratio(F.sum("fills"), F.sum("requests")).alias("fill"),
+        ratio(F.sum("impressions"), F.sum("fills")).alias("render"),
     )
     return daily.groupBy("tier", "ad_format").agg(
         upper_median("fill").alias("fill_rate"), upper_median("render").alias("render_rate")
     )
 
 
+def price_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> DataFrame:
+    """Pooled eCPM per country x ad format over the training weekdays (see
+    ``price_book_from_cells``)."""
+    return price_book_from_cells(training_cells(events, dims, start, end))
+
+
+def fill_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> DataFrame:
+    """Median daily fill and render rates per tier x ad format over the training
+    weekdays (see ``fill_book_from_cells``)."""
+    return fill_book_from_cells(training_cells(events, dims, start, end))
+
+
+def daily_cell_rates(events: DataFrame, driver: str, num: Column, den: Column) -> DataFrame:
+    """num/den per (driver, ad_format, day); NULL when den is 0."""
+    return (
+        events.groupBy(driver, "ad_format", day_of("event_time").alias("day"))
+        .agg(num.alias("_num"), den.alias("_den"))
+        .select(driver, "ad_format", "day", "_num", "_den", ratio("_num", "_den").alias("rate"))
+    )
+
+
 def ctr_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> DataFrame:
     """Click-through rate per tier x ad format: upper median of daily clicks/impressions,
     days without impressions skipped.  Columns: tier, ad_format, ctr."""

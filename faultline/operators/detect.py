@@ -200,7 +200,11 @@ def ctr_alerts(
 
 def array_median(arr: Column) -> Column:
     """Median of a numeric array column (mean of the two middles for an even size)."""
-    s = F.array_sort(arr)
+    return sorted_median(F.array_sort(arr))
+
+
+def sorted_median(s: Column) -> Column:
+    """Median of an already sorted numeric array column."""
     n = F.size(s)
     half = F.floor(n / 2).cast("int")
     odd = F.element_at(s, half + 1)
@@ -221,12 +225,27 @@ def hourly_scores(rollup_1h: DataFrame, metric: str = "fill_rate", lookback_hour
     vals = rollup_1h.where(den > 0).select(
         "dimension", "value", "hour", (num / den).alias("observed"), F.unix_seconds("hour").alias("_ts")
     )
+    # The rollup is bounded by segments x hours whatever the traffic; hash it
+    # by segment over every core so the window work is spread evenly.
+    cores = rollup_1h.sparkSession.sparkContext.defaultParallelism
+    vals = vals.repartition(max(cores, 1), "dimension", "value")
     w = Window.partitionBy("dimension", "value").orderBy("_ts").rangeBetween(-lookback_hours * 3600, -1)
-    hist = vals.withColumn("_hist", F.collect_list("observed").over(w))
-    base = hist.withColumn("baseline", array_median(F.col("_hist")))
-    dev = F.transform(F.col("_hist"), lambda x: F.abs(x - F.col("baseline")))
-    out = base.withColumn("mad", F.lit(1.4826) * array_median(dev)).withColumn("history", F.size("_hist").cast("long"))
-    return out.where(F.col("history") >= min_history).select(
+    hist = vals.withColumn("_hist", F.array_sort(F.collect_list("observed").over(w)))
+    hist = hist.where(F.size("_hist") >= min_history)
+    # The median is computed once per row: the deviations below are built
+    # with the median packed beside the history, not re-derived per element.
+    packed = hist.select("*", F.struct(sorted_median(F.col("_hist")).alias("b"), F.col("_hist").alias("h")).alias("_p"))
+    dev = packed.select(
+        "*",
+        F.array_sort(F.transform(F.col("_p.h"), lambda x: F.abs(x - F.col("_p.b")))).alias("_dev"),
+    )
+    out = dev.select(
+        "*",
+        F.col("_p.b").alias("baseline"),
+        (F.lit(1.4826) * sorted_median(F.col("_dev"))).alias("mad"),
+        F.size("_hist").cast("long").alias("history"),
+    )
+    return out.select(
         "dimension",
         "value",
         "hour",

@@ -4,7 +4,7 @@ Every dimension table holds several label snapshots of the same ids, each with
 a validity range ``[valid_from, valid_to)``.  Rates and prices must be read
 through the snapshot valid at the event's own time (an as-of lookup); traffic
 shares compared across a relabelling are read through today's labels instead
-(``label_events_current``).  Mixing the two up manufactures incidents.
+(``label_events(..., current=True)``).  Mixing the two up manufactures incidents.
 
 The lookup is one left join per dimension table, on the id and the validity
 range.  Dimension tables are small and do not grow with traffic, so they are
@@ -49,10 +49,15 @@ class Dimensions:
 
     @classmethod
     def prepare(cls, raw: dict[str, DataFrame], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "Dimensions":
-        tables, ok = {}, {}
-        for name, df in raw.items():
-            tables[name] = resolve_overlaps(df, name)
-            ok[name] = df.count() <= max_broadcast_rows
+        """Resolve overlaps and decide, from the row counts of all tables taken
+        in one small job, which tables may be broadcast."""
+        tables = {name: resolve_overlaps(df, name) for name, df in raw.items()}
+        tagged = [df.select(F.lit(name).alias("_table")) for name, df in raw.items()]
+        union = tagged[0]
+        for t in tagged[1:]:
+            union = union.unionByName(t)
+        counts = {r["_table"]: r["count"] for r in union.groupBy("_table").count().collect()}
+        ok = {name: counts.get(name, 0) <= max_broadcast_rows for name in raw}
         return cls(tables, ok)
 
     def side(self, table: str) -> DataFrame:

@@ -5,7 +5,7 @@ at the book rate of its own driver cell, so the traffic mix cancels: a segment
 that simply received more low-priced countries is not flagged for price.
 
 Both tables fan each event out to the TOTAL row and every segment dimension in
-one grouping-sets pass.  Events whose driver cell is missing from the book are
+one unpivot-and-sum pass.  Events whose driver cell is missing from the book are
 left out of every sum (see ``unbooked_traffic`` for what that drops).
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from faultline.functions.metrics import day_of
 from faultline.operators.enrich import Dimensions, attach_book, attach_labels
 from faultline.operators.rollups import marginal_sums
-from faultline.schemas import DIMENSIONS, FILL_DIMENSIONS, MISSING_DRIVER
+from faultline.schemas import DIMENSIONS, FILL_DIMENSIONS, MISSING_DRIVER, TOTAL_DIMENSION
 
 
 def _geo_with_driver(events: DataFrame, dims: Dimensions) -> DataFrame:
@@ -121,3 +121,65 @@ def expected_clicks_1d(events: DataFrame, dims: Dimensions, book: DataFrame) ->
         },
         inputs=["is_click", "book_ctr"],
     ).select("day", "dimension", "value", "impressions", "clicks", "clicks_expected")
+
+
+def expected_daily(events: DataFrame, dims: Dimensions, price: DataFrame, fill: DataFrame, max_book_rows: int = 2_000_000) -> DataFrame:
+    """Both expected-value tables from one labelled pass over the events.
+
+    Every event is labelled once and looked up in both books (left joins; a
+    book has one row per driver cell and is broadcast after a row-count
+    check).  Conditional sums then give, per (day, dimension, value) for TOTAL
+    and the nine dimensions, the fill-side sums (rows whose tier x format cell
+    is in the fill book) and the price-side sums (impression rows whose
+    country x format cell is in the price book), plus ``rows``, every event of
+    the segment-day.  ``split_expected`` turns it into the two tables.
+    """
+    lab = _apps_with_driver(events, dims)
+    lab = _geo_with_driver(lab, dims)
+    lab = attach_labels(lab, dims, "advertisers")
+    pside = price.select(F.col("country").alias("_drv_country"), "ad_format", F.col("ecpm").alias("book_ecpm"), F.lit(True).alias("_pb"))
+    fside = fill.select(F.col("tier").alias("_drv_tier"), "ad_format", "fill_rate", "render_rate", F.lit(True).alias("_fb"))
+    if price.count() <= max_book_rows:
+        pside = F.broadcast(pside)
+    if fill.count() <= max_book_rows:
+        fside = F.broadcast(fside)
+    booked = lab.join(pside, ["_drv_country", "ad_format"], "left").join(fside, ["_drv_tier", "ad_format"], "left")
+    src = booked.select(
+        "event_time", *DIMENSIONS, "is_filled", "is_impression", "revenue", "fill_rate", "render_rate", "book_ecpm",
+        F.coalesce(F.col("_fb"), F.lit(False)).alias("_f"),
+        (F.coalesce(F.col("_pb"), F.lit(False)) & (F.col("is_impression") == 1)).alias("_p"),
+    )
+    f, p = F.col("_f"), F.col("_p")
+    zero = F.lit(0).cast("long")
+    aggs = {
+        "rows": F.count(F.lit(1)),
+        "f_rows": F.sum(F.when(f, F.lit(1).cast("long")).otherwise(zero)),
+        "f_fills": F.sum(F.when(f, F.col("is_filled").cast("long")).otherwise(zero)),
+        "fills_expected": F.sum(F.when(f, F.col("fill_rate"))),
+        "f_impressions": F.sum(F.when(f, F.col("is_impression").cast("long")).otherwise(zero)),
+        "imps_expected": F.sum(F.when(f, F.col("fill_rate") * F.col("render_rate"))),
+        "f_revenue": F.sum(F.when(f, F.col("revenue"))),
+        "p_rows": F.sum(F.when(p, F.lit(1).cast("long")).otherwise(zero)),
+        "p_revenue": F.sum(F.when(p, F.col("revenue"))),
+        "revenue_expected": F.sum(F.when(p, F.col("book_ecpm") / 1000.0)),
+    }
+    return marginal_sums(
+        src,
+        {"day": day_of("event_time")},
+        DIMENSIONS,
+        total=True,
+        aggs=aggs,
+        inputs=["is_filled", "is_impression", "revenue", "fill_rate", "render_rate", "book_ecpm", "_f", "_p"],
+    )
+
+
+def split_expected(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(expected_revenue_1d, expected_fills_1d) from ``expected_daily``'s table."""
+    revenue = daily.where(F.col("p_rows") > 0).select(
+        "day", "dimension", "value", F.col("p_rows").alias("impressions"), F.col("p_revenue").alias("revenue"), "revenue_expected"
+    )
+    fills = daily.where((F.col("f_rows") > 0) & F.col("dimension").isin([TOTAL_DIMENSION, *FILL_DIMENSIONS])).select(
+        "day", "dimension", "value", F.col("f_rows").alias("requests"), F.col("f_fills").alias("fills"), "fills_expected",
+        F.col("f_impressions").alias("impressions"), "imps_expected", F.col("f_revenue").alias("revenue"),
+    )
+    return revenue, fills

@@ -38,39 +38,24 @@ def marginal_sums(
     ``keys`` maps output names to bucket expressions (hour, day, window flag);
     ``total=True`` adds the ``('TOTAL', 'all')`` segment.  ``aggs`` maps output
     names to aggregate expressions (default: the five measures) and ``inputs``
-    lists the event columns they read.  One pass: grouping sets plan a single
-    ``Expand`` with map-side partial aggregation before the exchange.
+    lists the event columns they read.  One pass: an unpivot (planned as one
+    ``Expand`` emitting a narrow (dimension, value) pair) feeds a partial
+    aggregate, and only partial sums cross the exchange.
     """
     if aggs is None:
         aggs = dict(zip(MEASURES, measure_sums()))
         inputs = EVENT_MEASURE_INPUTS
     key_names = list(keys)
-    base = labelled.select(*[e.alias(k) for k, e in keys.items()], *dims, *(inputs or []))
-    sets = [key_names + [d] for d in dims]
+    ids = key_names + list(inputs or [])
+    labels = [F.col(d).cast("string").alias(d) for d in dims]
+    values = list(dims)
     if total:
-        sets = [list(key_names)] + sets
-    grouped = base.groupingSets(sets, *key_names, *dims).agg(
-        F.grouping_id().alias("_gid"), *[a.alias(n) for n, a in aggs.items()]
-    )
-    n = len(dims)
-    every = (1 << n) - 1
-    # grouping_id has one bit per grouping column, set when the column is
-    # aggregated away; the last column is the lowest bit.
-    dim_name = F.when(F.lit(False), F.lit(None))
-    dim_value = F.when(F.lit(False), F.lit(None))
-    for i, d in enumerate(dims):
-        cond = F.col("_gid") == (every ^ (1 << (n - 1 - i)))
-        dim_name = dim_name.when(cond, F.lit(d))
-        dim_value = dim_value.when(cond, F.col(d).cast("string"))
-    if total:
-        cond = F.col("_gid") == every
-        dim_name = dim_name.when(cond, F.lit(TOTAL_DIMENSION))
-        dim_value = dim_value.when(cond, F.lit(TOTAL_VALUE))
-    return grouped.select(
-        dim_name.cast("string").alias(dimension_col),
-        dim_value.cast("string").alias(value_col),
-        *key_names,
-        *aggs.keys(),
+        labels.append(F.lit(TOTAL_VALUE).alias(TOTAL_DIMENSION))
+        values = [TOTAL_DIMENSION] + values
+    base = labelled.select(*[e.alias(k) for k, e in keys.items()], *(inputs or []), *labels)
+    long = base.unpivot(ids, values, dimension_col, value_col)
+    return long.groupBy(dimension_col, value_col, *key_names).agg(*[a.alias(n) for n, a in aggs.items()]).select(
+        dimension_col, value_col, *key_names, *aggs.keys()
     )
 
 

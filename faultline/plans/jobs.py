@@ -169,7 +169,7 @@ def dimension_drift(spark: SparkSession, data_dir: str, cut: dt.datetime = SNAPS
 # ---------------------------------------------------------------- detectors and incidents
 
 def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Nightly(_inputs(spark, data_dir)).volume_alerts()
+    return detect.volume_alerts(detect.daily_requests(_inputs(spark, data_dir).events()))
 
 
 def score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +187,8 @@ def hourly_scores(spark: SparkSession, data_dir: str, metric: str = "fill_rate",
 
 
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    n = Nightly(_inputs(spark, data_dir))
-    return detect.volume_trend(n.daily_requests(), SERIES_ORIGIN, TRAIN_START, TRAIN_END)
+    daily = detect.daily_requests(_inputs(spark, data_dir).events())
+    return detect.volume_trend(daily, SERIES_ORIGIN, TRAIN_START, TRAIN_END)
 
 
 def collapse_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

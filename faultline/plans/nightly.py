@@ -77,21 +77,30 @@ class Nightly:
     def events(self) -> DataFrame:
         return self.inputs.events()
 
+    def training_cells(self) -> DataFrame:
+        """The training window summed per day and driver cell; both books read it."""
+        return self._stored(
+            "training_cells", lambda: bk.training_cells(self.events(), self.inputs.dims(), self.train_start, self.train_end)
+        )
+
     def price_book(self) -> DataFrame:
-        return self._stored("price_book", lambda: bk.price_book(self.events(), self.inputs.dims(), self.train_start, self.train_end))
+        return self._stored("price_book", lambda: bk.price_book_from_cells(self.training_cells()))
 
     def fill_book(self) -> DataFrame:
-        return self._stored("fill_book", lambda: bk.fill_book(self.events(), self.inputs.dims(), self.train_start, self.train_end))
+        return self._stored("fill_book", lambda: bk.fill_book_from_cells(self.training_cells()))
 
-    def expected_revenue(self) -> DataFrame:
+    def expected(self) -> DataFrame:
+        """Fill-side and price-side expected sums from one pass over the events."""
         return self._stored(
-            "expected_revenue_1d", lambda: expected.expected_revenue_1d(self.events(), self.inputs.dims(), self.price_book())
+            "expected_daily",
+            lambda: expected.expected_daily(self.events(), self.inputs.dims(), self.price_book(), self.fill_book()),
         )
 
+    def expected_revenue(self) -> DataFrame:
+        return self._stored("expected_revenue_1d", lambda: expected.split_expected(self.expected())[0])
+
     def expected_fills(self) -> DataFrame:
-        return self._stored(
-            "expected_fills_1d", lambda: expected.expected_fills_1d(self.events(), self.inputs.dims(), self.fill_book())
-        )
+        return self._stored("expected_fills_1d", lambda: expected.split_expected(self.expected())[1])
 
     def scores(self) -> DataFrame:
         """Unfiltered segment-scope scores, for reports that look below the threshold."""
@@ -114,7 +123,12 @@ class Nightly:
         )
 
     def daily_requests(self) -> DataFrame:
-        return self._stored("daily_requests", lambda: detect.daily_requests(self.events()))
+        """Requests per day: the TOTAL rows of the expected-value pass, which
+        counts every event, so the nightly run scans the events only once."""
+        return self._stored(
+            "daily_requests",
+            lambda: self.expected().where(F.col("dimension") == "TOTAL").select("day", F.col("rows").alias("requests")),
+        )
 
     def volume_alerts(self) -> DataFrame:
         return detect.volume_alerts(self.daily_requests(), self.volume_z_min)

@@ -23,6 +23,10 @@ def build_session(master: str | None = None, app_name: str = "faultline", **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # Keep generated stage code small enough for the JVM to compile: a
+        # lookup-plus-fan-out stage otherwise runs interpreted.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     defaults.update(conf)
     for key, value in defaults.items():

@@ -34,9 +34,25 @@ def normalize_events(events: DataFrame) -> DataFrame:
     )
 
 
+def spread_input(df: DataFrame, by: str = "event_time") -> DataFrame:
+    """Give an input that arrives in fewer splits than the cluster has cores
+    (a file written as one row group cannot be split) one exchange, so the
+    per-row work -- lookups, fan-out, partial sums -- runs on every core.
+
+    Hash partitioning on the near-unique event time spreads rows evenly and,
+    unlike a round-robin exchange, needs no sort to stay deterministic on
+    retry.  A large input already has thousands of splits and is left alone:
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, by)
+    return df
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Raw ad requests from Parquet with the declared schema, nothing inferred."""
-    return normalize_events(spark.read.schema(EVENT_SCHEMA).parquet(path))
+    return normalize_events(spread_input(spark.read.schema(EVENT_SCHEMA).parquet(path)))
 
 
 def read_snapshots(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -183,10 +199,15 @@ def read_event_store(spark: SparkSession, path: str, months: list[str] | None =
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str | Column] | None = None) -> None:
-    """Replace only the partitions present in ``df``; leave the others untouched."""
+    """Replace only the partitions present in ``df``; leave the others untouched.
+
+    With ``sort_cols`` every task sorts its own rows by partition then sort
+    columns before writing, so each file is sorted (Parquet statistics can
+    skip it) without funnelling a whole partition value through one task.
+    """
     out = df
     if sort_cols:
-        out = out.repartition(*partition_cols).sortWithinPartitions(*sort_cols)
+        out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
