@@ -176,10 +176,10 @@ def score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Nightly(_inputs(spark, data_dir)).alerts()
 
 
-def ctr_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ctr_alerts(spark: SparkSession, data_dir: str, min_impressions: int = 2000, z_min: float = 8.0) -> DataFrame:
     inp = _inputs(spark, data_dir)
     book = bk.ctr_book(inp.events(), inp.dims(), TRAIN_START, TRAIN_END).checkpoint()
-    return detect.ctr_alerts(expected.expected_clicks_1d(inp.events(), inp.dims(), book))
+    return detect.ctr_alerts(expected.expected_clicks_1d(inp.events(), inp.dims(), book), min_impressions, z_min=z_min)
 
 
 def hourly_scores(spark: SparkSession, data_dir: str, metric: str = "fill_rate", lookback_hours: int = 168) -> DataFrame:
@@ -394,8 +394,11 @@ def baseline_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.baseline_contamination(inp.events(), inp.dims(), TRAIN_START, TRAIN_END)
 
 
-def model_gap_check(spark: SparkSession, data_dir: str, z_gap: float = 3.0, min_days: int = 5) -> DataFrame:
-    return detect.model_gap_check(Nightly(_inputs(spark, data_dir)).scores(), z_gap, min_days)
+def model_gap_check(
+    spark: SparkSession, data_dir: str, z_gap: float = 3.0, min_days: int = 5, min_requests: int = 5000, min_impressions: int = 2000
+) -> DataFrame:
+    n = Nightly(_inputs(spark, data_dir), min_requests=min_requests, min_impressions=min_impressions)
+    return detect.model_gap_check(n.scores(), z_gap, min_days)
 
 
 # ---------------------------------------------------------------- forecast band

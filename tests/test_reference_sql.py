@@ -12,9 +12,13 @@ SQL = reference_sql()
 
 # Alerts need the production volume floors (5000 requests a day), which only
 # the larger sample reaches; everything else is checked on the smaller one.
-LARGE = {"score_alerts", "collapse_incidents", "incident_timeline", "publish_findings", "score_new_batch"}
+LARGE = {"score_alerts", "collapse_incidents", "incident_timeline", "publish_findings", "score_new_batch",
+         "incident_episodes", "rank_by_impact", "top_outperformers", "incident_impact",
+         "alert_funnel", "daily_digest"}
 ROUNDED = {"score_alerts": 0.01, "collapse_incidents": 0.01, "incident_timeline": 0.01, "publish_findings": 0.01,
-           "score_new_batch": 0.01, "volume_alerts": 0.01, "rca_scan": 0.01, "rca_seg": 1e-6}
+           "score_new_batch": 0.01, "volume_alerts": 0.01, "rca_scan": 0.01, "rca_seg": 1e-6, "scan_verdict": 0.01,
+           "incident_episodes": 0.01, "rank_by_impact": 0.01, "top_outperformers": 0.01, "ctr_alerts": 0.01,
+           "incident_impact": 0.01, "daily_digest": 0.01, "model_gap_check": 0.01}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
@@ -25,3 +29,21 @@ def test_job_matches_reference_sql(spark, name):
     if name in LARGE:
         assert len(want) > 0, "the reference returns no rows; the comparison would prove nothing"
     assert_same(got, want, rounding_slack=ROUNDED.get(name, 0.0))
+
+
+def test_ctr_alerts_at_scaled_thresholds(spark):
+    # the sample is too small for the production floors; scale them down on both sides
+    folder = data_dir("sf0.1")
+    sql = SQL["ctr_alerts"].replace("impressions >= 2000", "impressions >= 300").replace("abs(zu) > 8", "abs(zu) > 3")
+    want = duck(sql, folder)
+    assert len(want) > 0
+    assert_same(jobs.ctr_alerts(spark, folder, min_impressions=300, z_min=3.0), want, rounding_slack=0.01)
+
+
+def test_model_gap_check_at_scaled_thresholds(spark):
+    folder = data_dir("sf0.1")
+    sql = (SQL["model_gap_check"].replace("requests >= 5000", "requests >= 500").replace("impressions >= 2000", "impressions >= 300")
+           .replace("zu < -3", "zu < -2").replace("zu > 3", "zu > 2"))
+    want = duck(sql, folder)
+    assert len(want) > 0
+    assert_same(jobs.model_gap_check(spark, folder, z_gap=2.0, min_requests=500, min_impressions=300), want)
