@@ -2,7 +2,7 @@
 
 Each (segment, metric) daily series gets a stiff straight-line trend times a
 multiplicative weekday pattern, and a band from the robust spread of its
-relative residuals.  A point outside the band is an anomaly.  The fit is a set
+week-over-week changes.  A point outside the band is an anomaly.  The fit is a set
 of grouped aggregates per series (``regr_slope``, ``median``), so thousands of
 series fit in one Spark job; no series is ever gathered on the driver.
 
@@ -63,31 +63,54 @@ def trailing_weekday_median(series: DataFrame, weeks: int = 3) -> DataFrame:
 
 
 def forecast_band(series: DataFrame, fit: Column | None = None, width: float = 0.99) -> DataFrame:
-    """Per series: trend = OLS line over the fit days; weekday ratio = median of
-    y / trend per weekday; yhat = trend x ratio; band = yhat x (1 +- z x s) with
-    s = 1.4826 x MAD of the relative residuals y / yhat - 1 over the fit days.
+    """Per series: yhat = trend x weekday ratio, with a ``width`` band.
+
+    * weekday ratio, first pass: median of y / mean(y) per weekday over the
+      fit days; the trend is the OLS line of the de-seasonalised y on the day
+      number, so the weekend pattern does not tilt it;
+    * weekday ratio, final: median of y / trend per weekday;
+    * noise: the robust spread (1.4826 x MAD) of week-over-week relative
+      changes on fit days, divided by sqrt(2) -- a difference of two noisy
+      days -- so it does not shrink with how closely the model fits itself;
+    * band: yhat x (1 +- z x noise), z the two-sided normal quantile.
 
     ``fit`` is a predicate on ``day`` choosing the training days (default all).
+    Every step is a grouped aggregate or join per series.
     """
     z = _Z.get(width)
     if z is None:
         raise ValueError(f"unsupported band width {width}; choose one of {sorted(_Z)}")
     fit = F.lit(True) if fit is None else fit
     s = series.withColumn("_x", _day_no().cast("double")).withColumn("_fit", fit).withColumn("_wd", F.weekday("day"))
-    line = s.where("_fit").groupBy(*SERIES_KEY).agg(
-        F.regr_slope("y", "_x").alias("_slope"), F.regr_intercept("y", "_x").alias("_icpt"), F.avg("y").alias("_mean")
+    train = s.where("_fit")
+    level = train.groupBy(*SERIES_KEY).agg(F.avg("y").alias("_mean"))
+    first = (
+        train.join(level, SERIES_KEY)
+        .groupBy(*SERIES_KEY, "_wd")
+        .agg(F.median(F.try_divide(F.col("y"), F.col("_mean"))).alias("_r0"))
+    )
+    deseason = train.join(first, SERIES_KEY + ["_wd"]).withColumn("_yd", F.try_divide(F.col("y"), F.col("_r0")))
+    line = deseason.groupBy(*SERIES_KEY).agg(
+        F.regr_slope("_yd", "_x").alias("_slope"), F.regr_intercept("_yd", "_x").alias("_icpt"), F.avg("_yd").alias("_dmean")
     )
     s = s.join(line, SERIES_KEY, "left").withColumn(
-        "_trend", F.when(F.col("_slope").isNotNull(), F.col("_icpt") + F.col("_slope") * F.col("_x")).otherwise(F.col("_mean"))
+        "_trend", F.when(F.col("_slope").isNotNull(), F.col("_icpt") + F.col("_slope") * F.col("_x")).otherwise(F.col("_dmean"))
+    )
+    ratios = s.where("_fit").groupBy(*SERIES_KEY, "_wd").agg(F.median(F.try_divide(F.col("y"), F.col("_trend"))).alias("_ratio"))
+    s = s.join(ratios, SERIES_KEY + ["_wd"], "left").withColumn("yhat", F.col("_trend") * F.coalesce(F.col("_ratio"), F.lit(1.0)))
+    prev = series.where(fit).select(*SERIES_KEY, F.date_add("day", 7).alias("day"), F.col("y").alias("_prev"))
+    wow = (
+        series.where(fit)
+        .join(prev, SERIES_KEY + ["day"])
+        .select(*SERIES_KEY, (F.try_divide(F.col("y"), F.col("_prev")) - F.lit(1.0)).alias("_chg"))
+    )
+    centre = wow.groupBy(*SERIES_KEY).agg(F.median("_chg").alias("_cm"))
+    noise = (
+        wow.join(centre, SERIES_KEY)
+        .groupBy(*SERIES_KEY)
+        .agg((F.lit(1.4826 / 2 ** 0.5) * F.median(F.abs(F.col("_chg") - F.col("_cm")))).alias("_s"))
     )
-    wk = s.where("_fit").groupBy(*SERIES_KEY, "_wd").agg(F.median(F.try_divide(F.col("y"), F.col("_trend"))).alias("_ratio"))
-    s = s.join(wk, SERIES_KEY + ["_wd"], "left").withColumn("yhat", F.col("_trend") * F.coalesce(F.col("_ratio"), F.lit(1.0)))
-    rel = F.try_divide(F.col("y"), F.col("yhat")) - F.lit(1.0)
-    s = s.withColumn("_rel", rel)
-    med = s.where("_fit").groupBy(*SERIES_KEY).agg(F.median("_rel").alias("_rm"))
-    s = s.join(med, SERIES_KEY, "left")
-    mad = s.where("_fit").groupBy(*SERIES_KEY).agg((F.lit(1.4826) * F.median(F.abs(F.col("_rel") - F.col("_rm")))).alias("_s"))
-    s = s.join(mad, SERIES_KEY, "left")
+    s = s.join(noise, SERIES_KEY, "left")
     half = F.abs(F.col("yhat")) * F.lit(z) * F.coalesce(F.col("_s"), F.lit(0.0))
     return s.select(
         "day", *SERIES_KEY, "y", "yhat",

@@ -10,6 +10,7 @@ the defaults match the sample traffic; pass your own for other data.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,21 @@ def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs(spark, data_dir)
 
 
+def detached(job):
+    """Return the job's result as a checkpointed copy.
+
+    Results read from the nightly store would otherwise fail if a later run
+    replaced the store before they were consumed; the copy lives in its own
+    folder under the checkpoint directory.  Used for small report outputs.
+    """
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
+        return job(spark, data_dir, *args, **kwargs).checkpoint()
+
+    return run
+
+
 # ---------------------------------------------------------------- loading
 
 def load_dimension_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,14 +160,17 @@ def fill_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.fill_book(inp.events(), inp.dims(), TRAIN_START, TRAIN_END)
 
 
+@detached
 def expected_revenue_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     return Nightly(_inputs(spark, data_dir)).expected_revenue()
 
 
+@detached
 def expected_fills_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     return Nightly(_inputs(spark, data_dir)).expected_fills()
 
 
+@detached
 def unbooked_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
     return diagnostics.unbooked_traffic(n.events(), n.inputs.dims(), n.price_book(), n.fill_book())
@@ -172,6 +191,7 @@ def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.volume_alerts(detect.daily_requests(_inputs(spark, data_dir).events()))
 
 
+@detached
 def score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Nightly(_inputs(spark, data_dir)).alerts()
 
@@ -191,10 +211,12 @@ def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.volume_trend(daily, SERIES_ORIGIN, TRAIN_START, TRAIN_END)
 
 
+@detached
 def collapse_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Nightly(_inputs(spark, data_dir)).incidents()
 
 
+@detached
 def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run: store books, expected values and alerts, return the timeline."""
     return Nightly(_inputs(spark, data_dir)).timeline()
@@ -210,28 +232,34 @@ def publish_findings(spark: SparkSession, data_dir: str, run_id: str = "nightly"
     return out.select("run_id", *detect.ALERT_COLUMNS)
 
 
+@detached
 def incident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Nightly(_inputs(spark, data_dir)).episodes()
 
 
+@detached
 def onset_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
     return find_onsets(build_marginal_1h(n.inputs), n.episodes())
 
 
+@detached
 def rank_by_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.rank_by_impact(Nightly(_inputs(spark, data_dir)).episodes())
 
 
+@detached
 def top_outperformers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return detect.top_outperformers(Nightly(_inputs(spark, data_dir)).scores(), k)
 
 
+@detached
 def alert_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
     return incidents.alert_funnel(n.event_days(), n.alerts(), n.volume_alerts(), n.incidents(), n.timeline())
 
 
+@detached
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
     daily = rollups.daily_marginals(n.inputs.labelled())
@@ -249,6 +277,7 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(box.schema).parquet(path).join(days, "outbox_day", "left_semi").drop("outbox_day")
 
 
+@detached
 def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
     totals = n.events().groupBy(F.to_date("event_time").alias("day")).agg(
@@ -262,6 +291,7 @@ def evidence_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_evidence(inp.events(), build_marginal_1h(inp), "fill_rate", FILL_WINDOWS)
 
 
+@detached
 def incident_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
     return incidents.incident_reach_approx(n.incidents(), n.inputs.labelled())
@@ -358,6 +388,7 @@ def attribution_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     return rca.attribution_1d(_inputs(spark, data_dir).events())
 
 
+@detached
 def mix_adjusted_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return rca.mix_adjusted_gap(Nightly(_inputs(spark, data_dir)).expected_revenue(), TRAIN_START, TRAIN_END)
 
@@ -382,6 +413,7 @@ def driver_discovery(spark: SparkSession, data_dir: str, metric: str = "fill_rat
     return diagnostics.driver_discovery(label_events(train, inp.dims()), metric)
 
 
+@detached
 def validate_book(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
     lo, hi = dt.date.fromisoformat(TRAIN_START), dt.date.fromisoformat(TRAIN_END)
@@ -394,6 +426,7 @@ def baseline_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.baseline_contamination(inp.events(), inp.dims(), TRAIN_START, TRAIN_END)
 
 
+@detached
 def model_gap_check(
     spark: SparkSession, data_dir: str, z_gap: float = 3.0, min_days: int = 5, min_requests: int = 5000, min_impressions: int = 2000
 ) -> DataFrame:
