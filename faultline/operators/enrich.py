@@ -46,6 +46,23 @@ class Dimensions:
 
     tables: dict[str, DataFrame]
     broadcast_ok: dict[str, bool] = field(default_factory=dict)
+    _sides: dict = field(default_factory=dict, repr=False)
+
+    def lookup_side(self, table: str, labels: list[str], current: bool) -> DataFrame:
+        """The join side of one table: key, labels and validity under ``_<table>_`` names,
+        broadcast when the size check allowed it.  Built once per table and shape."""
+        cache_key = (table, tuple(labels), current)
+        if cache_key not in self._sides:
+            key = DIMENSION_TABLES[table][0]
+            snap = self.current(table) if current else self.tables[table]
+            side = snap.select(
+                F.col(key).alias(f"_{table}_key"),
+                *[F.col(c).alias(f"_{table}_{c}") for c in labels],
+                F.col("valid_from").alias(f"_{table}_from"),
+                F.col("valid_until").alias(f"_{table}_until"),
+            )
+            self._sides[cache_key] = F.broadcast(side) if self.broadcast_ok.get(table, False) else side
+        return self._sides[cache_key]
 
     @classmethod
     def prepare(cls, raw: dict[str, DataFrame], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "Dimensions":
@@ -71,27 +88,41 @@ class Dimensions:
 
 def _join_labels(
     events: DataFrame,
-    snap: DataFrame,
+    dims: Dimensions,
     table: str,
     labels: list[str],
     time_col: str | None,
-    tag: str,
+    current: bool,
 ) -> tuple[DataFrame, Column, dict[str, Column]]:
     key = DIMENSION_TABLES[table][0]
-    k, f, u = f"_{tag}_key", f"_{tag}_from", f"_{tag}_until"
-    side = snap.select(
-        F.col(key).alias(k),
-        *[F.col(c).alias(f"_{tag}_{c}") for c in labels],
-        F.col("valid_from").alias(f),
-        F.col("valid_until").alias(u),
-    )
+    side = dims.lookup_side(table, labels, current)
+    k, f, u = f"_{table}_key", f"_{table}_from", f"_{table}_until"
     cond = F.col(key) == F.col(k)
     if time_col is not None:
         t = F.col(time_col)
         cond = cond & (F.col(f) <= t) & (F.col(u).isNull() | (t < F.col(u)))
     joined = events.join(side, cond, "left")
     matched = F.col(k).isNotNull()
-    return joined, matched, {c: F.col(f"_{tag}_{c}") for c in labels}
+    return joined, matched, {c: F.col(f"_{table}_{c}") for c in labels}
+
+
+def _label_columns(
+    table: str,
+    labels: list[str],
+    matched: Column,
+    found: dict[str, Column],
+    default: str,
+    unfilled: str | None,
+    rename: dict[str, str],
+) -> list[Column]:
+    key = DIMENSION_TABLES[table][0]
+    outs = []
+    for c in labels:
+        value = F.when(matched, found[c]).otherwise(F.lit(default))
+        if unfilled is not None:
+            value = F.when(F.col(key) == "", F.lit(unfilled)).otherwise(value)
+        outs.append(value.alias(rename.get(c, c)))
+    return outs
 
 
 def attach_labels(
@@ -115,23 +146,9 @@ def attach_labels(
     unfilled request) gives that label instead.  ``matched_col`` names an
     optional boolean output telling whether the id found a row.
     """
-    key, all_labels = DIMENSION_TABLES[table]
-    labels = list(labels or all_labels)
-    rename = rename or {}
-    if current:
-        snap = dims.current(table)
-        time_col = None
-    else:
-        snap = dims.tables[table]
-    if dims.broadcast_ok.get(table, False):
-        snap = F.broadcast(snap)
-    joined, matched, found = _join_labels(events, snap, table, labels, time_col, table)
-    outs = []
-    for c in labels:
-        value = F.when(matched, found[c]).otherwise(F.lit(default))
-        if unfilled is not None:
-            value = F.when(F.col(key) == "", F.lit(unfilled)).otherwise(value)
-        outs.append(value.alias(rename.get(c, c)))
+    labels = list(labels or DIMENSION_TABLES[table][1])
+    joined, matched, found = _join_labels(events, dims, table, labels, None if current else time_col, current)
+    outs = _label_columns(table, labels, matched, found, default, unfilled, rename or {})
     if matched_col:
         outs.append(matched.alias(matched_col))
     return joined.select(*[F.col(c) for c in events.columns], *outs)
@@ -151,10 +168,12 @@ def label_events(
     today's labels.  Advertiser labels of unfilled requests are ``unfilled``
     ('UNFILLED'); pass ``None`` to treat them as unmatched ('unknown').
     """
-    out = attach_labels(events, dims, "apps", time_col=time_col, current=current)
-    out = attach_labels(out, dims, "geo_devices", time_col=time_col, current=current)
-    out = attach_labels(out, dims, "advertisers", time_col=time_col, current=current, unfilled=unfilled)
-    return out
+    joined, outs = events, []
+    for table in DIMENSION_TABLES:
+        labels = DIMENSION_TABLES[table][1]
+        joined, matched, found = _join_labels(joined, dims, table, labels, None if current else time_col, current)
+        outs += _label_columns(table, labels, matched, found, UNKNOWN, unfilled if table == "advertisers" else None, {})
+    return joined.select(*[F.col(c) for c in events.columns], *outs)
 
 
 def attach_book(events: DataFrame, book: DataFrame, keys: list[str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -19,12 +19,15 @@ class Inputs:
     spark: SparkSession
     data_dir: str
     _dims: Dimensions | None = field(default=None, repr=False)
+    _events: DataFrame | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
 
     def events(self) -> DataFrame:
-        return read_events(self.spark, table_path(self.data_dir, "ad_events"))
+        if self._events is None:
+            self._events = read_events(self.spark, table_path(self.data_dir, "ad_events"))
+        return self._events
 
     def snapshots(self, table: str) -> DataFrame:
         return read_snapshots(self.spark, table_path(self.data_dir, table), table)
