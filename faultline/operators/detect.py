@@ -152,19 +152,28 @@ def daily_requests(events: DataFrame) -> DataFrame:
     return events.groupBy(F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("requests"))
 
 
+def daytype_baseline(daily: DataFrame) -> DataFrame:
+    """Median and scaled MAD of daily requests per day type (``_wd``: Monday to
+    Friday or not), over all days of the type: columns _wd, _m, _mad."""
+    typed = daily.withColumn("_wd", is_weekday("day"))
+    med = typed.groupBy("_wd").agg(F.median("requests").alias("_m"))
+    mad = typed.join(med, "_wd").groupBy("_wd").agg(
+        F.first("_m").alias("_m"), (F.lit(1.4826) * F.median(F.abs(F.col("requests") - F.col("_m")))).alias("_mad")
+    )
+    return mad
+
+
 def volume_alerts(daily: DataFrame, z_min: float = 6.0, p1: float = 10.0, p2: float = 6.0) -> DataFrame:
     """Days whose request count departs from the median of its day type.
 
     Per day type (Monday-Friday or weekend), over all its days including the
     scored one: m = median, mad = 1.4826 x median(abs(requests - m)).  baseline
     is m rounded to 0 places; deviation_pct and z use it and are rounded to 2;
-    a day is kept when abs(rounded z) > z_min.
+    a day is kept when abs(rounded z) > z_min.  A day with no events has no
+    row and is never flagged.
     """
     typed = daily.withColumn("_wd", is_weekday("day"))
-    med = typed.groupBy("_wd").agg(F.median("requests").alias("_m"))
-    with_m = typed.join(med, "_wd")
-    mad = with_m.groupBy("_wd").agg((F.lit(1.4826) * F.median(F.abs(F.col("requests") - F.col("_m")))).alias("_mad"))
-    scored = with_m.join(mad, "_wd").withColumn("baseline", F.bround("_m", 0))
+    scored = typed.join(daytype_baseline(daily), "_wd").withColumn("baseline", F.bround("_m", 0))
     z = round_even(F.try_divide(F.col("requests") - F.col("baseline"), F.col("_mad") + F.lit(1e-9)), 2)
     return (
         scored.select(
@@ -198,18 +207,19 @@ def ctr_alerts(
     )
 
 
-def array_median(arr: Column) -> Column:
-    """Median of a numeric array column (mean of the two middles for an even size)."""
-    return sorted_median(F.array_sort(arr))
+def array_median(arr: Column, n: Column | None = None) -> Column:
+    """Median of a numeric array column (mean of the two middle values for an
+    even size; NULL when empty).
 
-
-def sorted_median(s: Column) -> Column:
-    """Median of an already sorted numeric array column."""
-    n = F.size(s)
-    half = F.floor(n / 2).cast("int")
-    odd = F.element_at(s, half + 1)
-    even = (F.element_at(s, F.greatest(half, F.lit(1))) + F.element_at(s, half + 1)) / 2.0
-    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, odd).otherwise(even)
+    The array is sorted once: the one or two middle values are sliced out and
+    averaged.  ``n`` may give the array's size from a cheaper column.
+    """
+    n = F.size(arr) if n is None else n
+    start = F.floor((n - 1) / 2).cast("int") + 1
+    length = (F.lit(2) - n % 2).cast("int")
+    middle = F.slice(F.array_sort(arr), start, length)
+    total = F.aggregate(middle, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(n > 0, total / length)
 
 
 def hourly_scores(rollup_1h: DataFrame, metric: str = "fill_rate", lookback_hours: int = 168, min_history: int = 24) -> DataFrame:
@@ -230,21 +240,16 @@ def hourly_scores(rollup_1h: DataFrame, metric: str = "fill_rate", lookback_hour
     cores = rollup_1h.sparkSession.sparkContext.defaultParallelism
     vals = vals.repartition(max(cores, 1), "dimension", "value")
     w = Window.partitionBy("dimension", "value").orderBy("_ts").rangeBetween(-lookback_hours * 3600, -1)
-    hist = vals.withColumn("_hist", F.array_sort(F.collect_list("observed").over(w)))
-    hist = hist.where(F.size("_hist") >= min_history)
-    # The median is computed once per row: the deviations below are built
-    # with the median packed beside the history, not re-derived per element.
-    packed = hist.select("*", F.struct(sorted_median(F.col("_hist")).alias("b"), F.col("_hist").alias("h")).alias("_p"))
-    dev = packed.select(
+    # The baseline is a window aggregate, so the deviations below use a plain
+    # column rather than re-deriving the median for every history value.
+    hist = vals.select(
         "*",
-        F.array_sort(F.transform(F.col("_p.h"), lambda x: F.abs(x - F.col("_p.b")))).alias("_dev"),
-    )
-    out = dev.select(
-        "*",
-        F.col("_p.b").alias("baseline"),
-        (F.lit(1.4826) * sorted_median(F.col("_dev"))).alias("mad"),
-        F.size("_hist").cast("long").alias("history"),
-    )
+        F.collect_list("observed").over(w).alias("_hist"),
+        F.percentile("observed", 0.5).over(w).alias("baseline"),
+        F.count("observed").over(w).alias("history"),
+    ).where(F.col("history") >= min_history)
+    dev = F.transform(F.col("_hist"), lambda x: F.abs(x - F.col("baseline")))
+    out = hist.withColumn("mad", F.lit(1.4826) * array_median(dev, F.col("history")))
     return out.select(
         "dimension",
         "value",
@@ -254,7 +259,7 @@ def hourly_scores(rollup_1h: DataFrame, metric: str = "fill_rate", lookback_hour
         "baseline",
         "mad",
         ((F.col("observed") - F.col("baseline")) / (F.col("mad") + F.lit(1e-9))).alias("z"),
-        "history",
+        F.col("history").cast("long").alias("history"),
     )
 
 

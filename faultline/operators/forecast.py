@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from faultline.functions.metrics import ratio
-from faultline.operators.detect import array_median
 from faultline.schemas import TOTAL_DIMENSION, TOTAL_VALUE
 
 SERIES_METRICS = ["revenue", "requests", "fill_rate", "render_rate", "ctr", "ecpm"]
@@ -52,13 +51,12 @@ def trailing_weekday_median(series: DataFrame, weeks: int = 3) -> DataFrame:
         .orderBy(_day_no())
         .rangeBetween(-7 * weeks, -7)
     )
-    hist = series.withColumn("_h", F.collect_list("y").over(w))
-    expected = array_median(F.col("_h"))
+    hist = series.select("*", F.percentile("y", 0.5).over(w).alias("expected"), F.count("y").over(w).alias("_n"))
     return hist.select(
         "day", *SERIES_KEY, "y",
-        expected.alias("expected"),
-        F.size("_h").cast("int").alias("n_weeks"),
-        (F.lit(100.0) * (F.try_divide(F.col("y"), expected) - F.lit(1.0))).alias("gap_pct"),
+        "expected",
+        F.col("_n").cast("int").alias("n_weeks"),
+        (F.lit(100.0) * (F.try_divide(F.col("y"), F.col("expected")) - F.lit(1.0))).alias("gap_pct"),
     )
 
 

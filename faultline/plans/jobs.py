@@ -206,6 +206,19 @@ def hourly_scores(spark: SparkSession, data_dir: str, metric: str = "fill_rate",
     return detect.hourly_scores(build_marginal_1h(_inputs(spark, data_dir)), metric, lookback_hours)
 
 
+def hourly_breach_episodes(
+    spark: SparkSession, data_dir: str, metric: str = "fill_rate", z_min: float = 6.0, min_requests: int = 50
+) -> DataFrame:
+    """Runs of consecutive hours in which a segment's rate breaks from its own
+    trailing week (|z| > z_min on hours with at least ``min_requests``)."""
+    rollup = build_marginal_1h(_inputs(spark, data_dir)).checkpoint()
+    scores = detect.hourly_scores(rollup, metric)
+    busy = rollup.where(F.col("requests") >= min_requests).select("dimension", "value", "hour")
+    breaches = scores.join(busy, ["dimension", "value", "hour"], "left_semi").where(F.abs(F.col("z")) > z_min)
+    last_hour = rollup.agg(F.max("hour")).first()[0]
+    return incidents.hourly_episodes(breaches, last_hour)
+
+
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = detect.daily_requests(_inputs(spark, data_dir).events())
     return detect.volume_trend(daily, SERIES_ORIGIN, TRAIN_START, TRAIN_END)

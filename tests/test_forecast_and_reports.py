@@ -85,3 +85,17 @@ def test_onset_and_evidence_have_rows(spark):
     assert [r["step"] for r in ev] == list(range(1, len(ev) + 1))
     assert {r["status"] for r in ev} <= {"confirmed", "cleared", "measured"}
     assert any(r["claim"] == "revenue change from fill_rate" and r["status"] == "confirmed" for r in ev)
+
+
+def test_hourly_breach_episodes_merge_consecutive_hours(spark):
+    from faultline.operators.incidents import hourly_episodes
+
+    h0 = dt.datetime(2026, 6, 16, 4)
+    hours = [h0, h0 + dt.timedelta(hours=1), h0 + dt.timedelta(hours=2), h0 + dt.timedelta(hours=5)]
+    b = spark.createDataFrame([("os_version", "ios-16", "fill_rate", h, -9.0 + i) for i, h in enumerate(hours)],
+                              "dimension string, value string, metric string, hour timestamp, z double")
+    eps = hourly_episodes(b, h0 + dt.timedelta(hours=5)).orderBy("start_hour").collect()
+    assert [(e["hours"], e["is_open"], e["direction"]) for e in eps] == [(3, False, "down"), (1, True, "down")]
+    assert eps[0]["peak_abs_z"] == pytest.approx(9.0)
+    found = jobs.hourly_breach_episodes(spark, data_dir("sf0.1")).collect()
+    assert any(r["dimension"] == "os_version" and r["direction"] == "down" for r in found)
