@@ -64,7 +64,11 @@ def read_snapshots(spark: SparkSession, path: str, table: str, fmt: str = "parqu
     schema = SNAPSHOT_SCHEMAS[table]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        # CSV cannot tell an empty field from a missing one; labels are never
+        # missing, so an empty label field is the empty label '' (unlabelled).
+        key, labels = DIMENSION_TABLES[table]
+        raw = reader.option("header", True).csv(path)
+        return raw.select(key, *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in labels], "valid_from", "valid_to")
     return reader.parquet(path)
 
 
