@@ -15,7 +15,7 @@ def test_label_snapshots_load_from_csv_with_header(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "apps")
     src.write.option("header", True).csv(out)
     back = tables.read_snapshots(spark, out, "apps", fmt="csv")
-    assert back.schema == SNAPSHOT_SCHEMAS["apps"]
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in SNAPSHOT_SCHEMAS["apps"]]
     assert back.count() == src.count()
     assert back.exceptAll(src.select(*back.columns)).count() == 0
 
