@@ -19,7 +19,7 @@ from faultline.operators import detect, expected, incidents
 from faultline.plans.inputs import Inputs
 from faultline.plans.nightly import TRAIN_END, TRAIN_START, run_store
 from faultline.schemas import EVENT_COLUMNS
-from faultline.sources.tables import read_event_store, read_table, refresh_table, store_events, write_partitions
+from faultline.sources.tables import ensure_batch, read_event_store, read_table, refresh_table, store_events, write_partitions
 
 
 def score_new_batch(
@@ -37,15 +37,15 @@ def score_new_batch(
     all_events = inputs.events()
     history = all_events.where(F.col("event_time") < F.lit(drop_start))
     drop = all_events.where(F.col("event_time") >= F.lit(drop_start))
-    store_events(history, events_path, "history")
+    ensure_batch(history, events_path, "history")
 
     dims = inputs.dims()
     stored = read_event_store(spark, events_path).select(*EVENT_COLUMNS)
-    for name, build in (
-        ("price_book", lambda: bk.price_book(stored, dims, train_start, train_end)),
-        ("fill_book", lambda: bk.fill_book(stored, dims, train_start, train_end)),
-    ):
-        refresh_table(build(), posixpath.join(root, name))
+    cells_path = posixpath.join(root, "training_cells")
+    refresh_table(bk.training_cells(stored, dims, train_start, train_end), cells_path)
+    cells = read_table(spark, cells_path)
+    refresh_table(bk.price_book_from_cells(cells), posixpath.join(root, "price_book"))
+    refresh_table(bk.fill_book_from_cells(cells), posixpath.join(root, "fill_book"))
     price = read_table(spark, posixpath.join(root, "price_book"))
     fill = read_table(spark, posixpath.join(root, "fill_book"))
 

@@ -123,7 +123,7 @@ def backfill_rollups(spark: SparkSession, data_dir: str, months: list[str] | Non
     inp = _inputs(spark, data_dir)
     root = run_store(inp, "store")
     events_path = posixpath.join(root, "events")
-    tables.store_events(inp.events(), events_path, "ad_events")
+    tables.ensure_batch(inp.events(), events_path, "ad_events")
     return backfill_marginal(spark, events_path, posixpath.join(root, "rollup_marginal_1h_store"), inp.dims(), months)
 
 

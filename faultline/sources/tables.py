@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,6 +195,22 @@ def store_events(events: DataFrame, path: str, batch_id: str) -> None:
     )
 
 
+def stored_batches(spark: SparkSession, path: str) -> set[str]:
+    """Batch ids present in the event store (partition values only; empty when
+    the store does not exist yet)."""
+    try:
+        rows = read_event_store(spark, path).select("batch").distinct().collect()
+    except AnalysisException:
+        return set()
+    return {r["batch"] for r in rows}
+
+
+def ensure_batch(events: DataFrame, path: str, batch_id: str) -> None:
+    """Store a batch unless the event store already holds it."""
+    if batch_id not in stored_batches(events.sparkSession, path):
+        store_events(events, path, batch_id)
+
+
 def read_event_store(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
     """Events from the store, with their month; optionally only some months (pruned)."""
     df = spark.read.schema(EVENT_STORE_SCHEMA).parquet(path)
