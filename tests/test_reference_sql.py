@@ -47,3 +47,18 @@ def test_model_gap_check_at_scaled_thresholds(spark):
     want = duck(sql, folder)
     assert len(want) > 0
     assert_same(jobs.model_gap_check(spark, folder, z_gap=2.0, min_requests=500, min_impressions=300), want)
+
+
+# The odd copy has NULL ids, repeated rows and keys, and label rows left open
+# beside newer ones; the dimension load rejects the latter by design.
+ODD_SKIP = {"load_dimension_snapshots"}
+
+
+@pytest.mark.parametrize("name", sorted(set(SQL) - LARGE - ODD_SKIP))
+def test_job_matches_reference_sql_on_odd_rows(spark, name):
+    import os
+
+    folder = os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
+    got = getattr(jobs, name)(spark, folder)
+    want = duck(SQL[name], folder)
+    assert_same(got, want, rounding_slack=ROUNDED.get(name, 0.0))
