@@ -43,7 +43,7 @@ def metric_terms(metric: str) -> tuple[Column, Column]:
     return num(), F.col(den).cast("double")
 
 
-def derive_metrics(rollup_cols: bool = True) -> list[Column]:
+def derive_metrics() -> list[Column]:
     """fill_rate, render_rate, ctr, ecpm and rpr from summed measures."""
     return [
         ratio("fills", "requests").alias("fill_rate"),
@@ -54,7 +54,7 @@ def derive_metrics(rollup_cols: bool = True) -> list[Column]:
     ]
 
 
-def measure_sums(time_col: Column | None = None) -> list[Column]:
+def measure_sums() -> list[Column]:
     """The five additive measures of a group of ad requests; duplicates count."""
     return [
         F.count(F.lit(1)).alias("requests"),

@@ -108,15 +108,6 @@ def fill_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> Data
     return fill_book_from_cells(training_cells(events, dims, start, end))
 
 
-def daily_cell_rates(events: DataFrame, driver: str, num: Column, den: Column) -> DataFrame:
-    """num/den per (driver, ad_format, day); NULL when den is 0."""
-    return (
-        events.groupBy(driver, "ad_format", day_of("event_time").alias("day"))
-        .agg(num.alias("_num"), den.alias("_den"))
-        .select(driver, "ad_format", "day", "_num", "_den", ratio("_num", "_den").alias("rate"))
-    )
-
-
 def ctr_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> DataFrame:
     """Click-through rate per tier x ad format: upper median of daily clicks/impressions,
     days without impressions skipped.  Columns: tier, ad_format, ctr."""

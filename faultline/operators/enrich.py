@@ -77,10 +77,6 @@ class Dimensions:
         ok = {name: counts.get(name, 0) <= max_broadcast_rows for name in raw}
         return cls(tables, ok)
 
-    def side(self, table: str) -> DataFrame:
-        df = self.tables[table]
-        return F.broadcast(df) if self.broadcast_ok.get(table, False) else df
-
     def current(self, table: str) -> DataFrame:
         """Rows of today's snapshot: open-ended after overlap resolution."""
         return self.tables[table].where(F.col("valid_until").isNull())

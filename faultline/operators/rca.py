@@ -92,17 +92,15 @@ def event_terms(metric: str) -> tuple[Column, Column]:
     return rows[metric]
 
 
-def event_pair_sums(
-    labelled: DataFrame, metric: str, win: Windows, dims: list[str], extra: dict[str, Column] | None = None
-) -> DataFrame:
-    """(dimension, value, n0, n1, d0, d1, extra...) over labelled events of both windows.
+def event_pair_sums(labelled: DataFrame, metric: str, win: Windows, dims: list[str]) -> DataFrame:
+    """(dimension, value, n0, n1, d0, d1) over labelled events of both windows.
 
-    One grouping-sets pass; a value with no rows in either window has no row.
+    One fan-out pass; a value with no rows in either window has no row.
     """
     num, den = event_terms(metric)
-    tagged = tag_windows(labelled, win).select(*dims, "_t", num.alias("_num"), den.alias("_den"), *[e.alias(k) for k, e in (extra or {}).items()])
+    tagged = tag_windows(labelled, win).select(*dims, "_t", num.alias("_num"), den.alias("_den"))
     aggs = _pair_aggs(F.col("_num"), F.col("_den"))
-    return marginal_sums(tagged, {}, dims, aggs=aggs, inputs=["_t", "_num", "_den", *(extra or {}).keys()])
+    return marginal_sums(tagged, {}, dims, aggs=aggs, inputs=["_t", "_num", "_den"])
 
 
 def rollup_pair_sums(rollup_1h: DataFrame, metric: str, win: Windows, dims: list[str] | None = None) -> DataFrame:

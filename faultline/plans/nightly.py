@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.metrics import day_of
 from faultline.operators import books as bk
 from faultline.operators import detect, expected, incidents
 from faultline.plans.inputs import Inputs
@@ -149,7 +148,3 @@ class Nightly:
     def event_days(self) -> DataFrame:
         return self.daily_requests().select("day")
 
-
-def labelled_days(inputs: Inputs) -> DataFrame:
-    """Labelled events with their UTC day."""
-    return inputs.labelled().withColumn("day", day_of("event_time"))
