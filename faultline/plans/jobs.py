@@ -98,6 +98,35 @@ def build_marginal_1h(inp: Inputs) -> DataFrame:
     return rollups.rollup_marginal_1h(inp.labelled())
 
 
+def _window_months(*wins: rca.Windows) -> list[str]:
+    months = set()
+    for w in wins:
+        for a, b in ((w.base_start, w.base_end), (w.test_start, w.test_end)):
+            d, end = dt.date.fromisoformat(a), dt.date.fromisoformat(b)
+            while d <= end:
+                months.add(f"{d:%Y%m}")
+                d += dt.timedelta(days=1)
+    return sorted(months)
+
+
+def stored_marginal_1h(inp: Inputs, months: list[str] | None = None) -> DataFrame:
+    """The drill-down layer: the stored hourly marginal rollup of this input
+    folder, built and stored on first use, read back pruned to ``months``.
+
+    Root-cause scans read this table -- a few hundred rows per hour -- instead
+    of the raw events.  ``rollup_marginal_1h`` rebuilds it.
+    """
+    spark = inp.spark
+    path = posixpath.join(run_store(inp, "store"), "rollup_marginal_1h")
+    if not tables.is_complete(spark, path):
+        _store_by_month(build_marginal_1h(inp), path, "hour", ["dimension", "value", "hour"])
+    schema = "dimension string, value string, hour timestamp, requests bigint, fills bigint, impressions bigint, clicks bigint, revenue double, month string"
+    out = spark.read.schema(schema).parquet(path)
+    if months is not None:
+        out = out.where(F.col("month").isin(months))
+    return out.select("dimension", "value", "hour", *MEASURES)
+
+
 def rollup_marginal_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly marginal rollup of the nine dimensions, stored by month."""
     inp = _inputs(spark, data_dir)
@@ -132,9 +161,10 @@ def metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.metrics_daily(_inputs(spark, data_dir).labelled())
 
 
+@detached
 def hourly_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates per segment and hour, read from the hourly marginal rollup."""
-    return rollups.hourly_segment_rates(build_marginal_1h(_inputs(spark, data_dir)))
+    return rollups.hourly_segment_rates(stored_marginal_1h(_inputs(spark, data_dir)))
 
 
 def restate_history(spark: SparkSession, data_dir: str, before: dt.datetime = SNAPSHOT_CUT) -> DataFrame:
@@ -202,16 +232,18 @@ def ctr_alerts(spark: SparkSession, data_dir: str, min_impressions: int = 2000,
     return detect.ctr_alerts(expected.expected_clicks_1d(inp.events(), inp.dims(), book), min_impressions, z_min=z_min)
 
 
+@detached
 def hourly_scores(spark: SparkSession, data_dir: str, metric: str = "fill_rate", lookback_hours: int = 168) -> DataFrame:
-    return detect.hourly_scores(build_marginal_1h(_inputs(spark, data_dir)), metric, lookback_hours)
+    return detect.hourly_scores(stored_marginal_1h(_inputs(spark, data_dir)), metric, lookback_hours)
 
 
+@detached
 def hourly_breach_episodes(
     spark: SparkSession, data_dir: str, metric: str = "fill_rate", z_min: float = 6.0, min_requests: int = 50
 ) -> DataFrame:
     """Runs of consecutive hours in which a segment's rate breaks from its own
     trailing week (|z| > z_min on hours with at least ``min_requests``)."""
-    rollup = build_marginal_1h(_inputs(spark, data_dir)).checkpoint()
+    rollup = stored_marginal_1h(_inputs(spark, data_dir))
     scores = detect.hourly_scores(rollup, metric)
     busy = rollup.where(F.col("requests") >= min_requests).select("dimension", "value", "hour")
     breaches = scores.join(busy, ["dimension", "value", "hour"], "left_semi").where(F.abs(F.col("z")) > z_min)
@@ -253,7 +285,7 @@ def incident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 @detached
 def onset_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
-    return find_onsets(build_marginal_1h(n.inputs), n.episodes())
+    return find_onsets(stored_marginal_1h(n.inputs), n.episodes())
 
 
 @detached
@@ -299,9 +331,10 @@ def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.daily_digest(totals, n.episodes(), n.timeline())
 
 
+@detached
 def evidence_table(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
-    return build_evidence(inp.events(), build_marginal_1h(inp), "fill_rate", FILL_WINDOWS)
+    return build_evidence(inp.events(), stored_marginal_1h(inp, _window_months(FILL_WINDOWS)), "fill_rate", FILL_WINDOWS)
 
 
 @detached
@@ -312,8 +345,9 @@ def incident_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- root-cause analysis
 
+@detached
 def rca_scan(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS) -> DataFrame:
-    return rca.rca_scan(build_marginal_1h(_inputs(spark, data_dir)), metric, win)
+    return rca.rca_scan(stored_marginal_1h(_inputs(spark, data_dir), _window_months(win)), metric, win)
 
 
 def top_segment(rollup_1h: DataFrame, metric: str, win: rca.Windows) -> tuple[str, str] | None:
@@ -329,21 +363,24 @@ def top_segment(rollup_1h: DataFrame, metric: str, win: rca.Windows) -> tuple[st
     return (top["dimension"], seg["segment"]) if seg is not None else None
 
 
+@detached
 def rca_seg(spark: SparkSession, data_dir: str, metric: str = "fill_rate", dim: str | None = "os_version", win: rca.Windows = FILL_WINDOWS) -> DataFrame:
     """Rate/mix split of ``dim``; ``None`` picks the most concentrated dimension."""
-    rollup = build_marginal_1h(_inputs(spark, data_dir))
+    rollup = stored_marginal_1h(_inputs(spark, data_dir), _window_months(win))
     if dim is None:
         suspect = top_segment(rollup, metric, win)
         dim = suspect[0] if suspect else "os_version"
     return rca.rca_seg(rollup, metric, dim, win)
 
 
+@detached
 def scan_verdict(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS, cut: float = 2.0) -> DataFrame:
-    return rca.scan_verdict(rca.rca_scan(build_marginal_1h(_inputs(spark, data_dir)), metric, win), metric, cut)
+    return rca.scan_verdict(rca.rca_scan(stored_marginal_1h(_inputs(spark, data_dir), _window_months(win)), metric, win), metric, cut)
 
 
+@detached
 def rca_volume(spark: SparkSession, data_dir: str, win: rca.Windows = rca.Windows("2026-06-16", "2026-06-18", "2026-06-24", "2026-06-24")) -> DataFrame:
-    return rca.rca_volume(build_marginal_1h(_inputs(spark, data_dir)), win)
+    return rca.rca_volume(stored_marginal_1h(_inputs(spark, data_dir), _window_months(win)), win)
 
 
 def rca_cross(spark: SparkSession, data_dir: str, a: str = "os_version", b: str = "country", metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS) -> DataFrame:
@@ -351,7 +388,7 @@ def rca_cross(spark: SparkSession, data_dir: str, a: str = "os_version", b: str
 
 
 def _suspect(inp: Inputs, metric: str, win: rca.Windows) -> tuple[str, str]:
-    found = top_segment(build_marginal_1h(inp), metric, win)
+    found = top_segment(stored_marginal_1h(inp, _window_months(win)), metric, win)
     return found if found else ("ad_format", "banner")
 
 
@@ -364,7 +401,7 @@ def control_compare(spark: SparkSession, data_dir: str, metric: str = "fill_rate
     """Hold the most concentrated segment outside ``vary`` fixed and compare
     ``vary``'s values (default: fixed device model, varied OS version)."""
     inp = _inputs(spark, data_dir)
-    rollup = build_marginal_1h(inp)
+    rollup = stored_marginal_1h(inp, _window_months(win))
     scan = rca.rca_scan(rollup, metric, win).where(~F.col("dimension").isin(ADVERTISER_DIMENSIONS + [vary]))
     top = scan.where(F.col("concentration").isNotNull()).orderBy(F.col("concentration").desc(), "dimension").first()
     dim = top["dimension"] if top else "device_model"
@@ -412,10 +449,11 @@ def drill_down(spark: SparkSession, data_dir: str, win: rca.Windows = FILL_WINDO
 
 # ---------------------------------------------------------------- baseline diagnostics
 
+@detached
 def compare_baselines(spark: SparkSession, data_dir: str, win: rca.Windows = rca.Windows("2026-06-29", "2026-07-05", "2026-07-06", "2026-07-10")) -> DataFrame:
     """Base window before the relabelling, test window after it."""
     inp = _inputs(spark, data_dir)
-    as_of = build_marginal_1h(inp)
+    as_of = stored_marginal_1h(inp, _window_months(win))
     restated = rollups.rollup_marginal_1h(label_events(inp.events(), inp.dims(), current=True))
     return diagnostics.compare_baselines(as_of, restated, win)
 

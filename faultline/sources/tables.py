@@ -195,6 +195,16 @@ def store_events(events: DataFrame, path: str, batch_id: str) -> None:
     )
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a table was fully written at ``path`` (Spark leaves a
+    ``_SUCCESS`` marker only after a write commits)."""
+    try:
+        spark.read.text(posixpath.join(path, "_SUCCESS")).limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
+
+
 def stored_batches(spark: SparkSession, path: str) -> set[str]:
     """Batch ids present in the event store (partition values only; empty when
     the store does not exist yet)."""
