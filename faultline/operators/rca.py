@@ -25,6 +25,7 @@ from faultline.functions.metrics import log_mean, metric_terms, ratio, round_eve
 from faultline.operators.books import in_window
 from faultline.operators.rollups import marginal_sums
 from faultline.schemas import ADVERTISER_DIMENSIONS, DIMENSIONS
+from faultline.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -587,7 +588,7 @@ def drill_down(labelled: DataFrame, win: Windows, depth: int = 2, checkpoint: bo
     spark: SparkSession = labelled.sparkSession
     cells = window_cells(labelled, win)
     if checkpoint:
-        cells = cells.checkpoint()
+        cells = cut_lineage(cells)
     bdays, tdays = win.base_days(), win.test_days()
     scope = cells
     used: list[str] = []

@@ -25,6 +25,7 @@ from faultline.operators.onset import onset_recovery as find_onsets
 from faultline.plans.inputs import Inputs
 from faultline.plans.nightly import SERIES_ORIGIN, SNAPSHOT_CUT, TRAIN_END, TRAIN_START, Nightly, run_store
 from faultline.schemas import ADVERTISER_DIMENSIONS, DIMENSIONS, EVENT_COLUMNS, MEASURES
+from faultline.session import cut_lineage
 from faultline.sources import tables
 
 # Example investigation windows of the sample traffic: a fill-rate drop on
@@ -50,7 +51,7 @@ def detached(job):
 
     @functools.wraps(job)
     def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
-        return job(spark, data_dir, *args, **kwargs).checkpoint()
+        return cut_lineage(job(spark, data_dir, *args, **kwargs))
 
     return run
 
@@ -82,7 +83,7 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_by_month(df: DataFrame, path: str, time_col: str, sort_cols: list[str]) -> DataFrame:
     out = df.withColumn("month", month_of(time_col))
-    tables.write_partitions(out, path, ["month"], sort_cols)
+    tables.replace_partitioned(out, path, ["month"], sort_cols)
     return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
@@ -228,7 +229,7 @@ def score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ctr_alerts(spark: SparkSession, data_dir: str, min_impressions: int = 2000, z_min: float = 8.0) -> DataFrame:
     inp = _inputs(spark, data_dir)
-    book = bk.ctr_book(inp.events(), inp.dims(), TRAIN_START, TRAIN_END).checkpoint()
+    book = cut_lineage(bk.ctr_book(inp.events(), inp.dims(), TRAIN_START, TRAIN_END))
     return detect.ctr_alerts(expected.expected_clicks_1d(inp.events(), inp.dims(), book), min_impressions, z_min=z_min)
 
 
@@ -500,7 +501,7 @@ def trailing_weekday_median(spark: SparkSession, data_dir: str, weeks: int = 3)
 
 
 def _band(inp: Inputs) -> DataFrame:
-    series = _series(inp).checkpoint()
+    series = cut_lineage(_series(inp))
     lo, hi = dt.date.fromisoformat(TRAIN_START), dt.date.fromisoformat(TRAIN_END)
     return forecast.forecast_band(series, F.col("day").between(F.lit(lo), F.lit(hi)))
 
@@ -510,7 +511,7 @@ def forecast_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(inp: Inputs, run_id: str = "forecast") -> DataFrame:
-    return forecast.score_forecast(_band(inp), run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)).checkpoint()
+    return cut_lineage(forecast.score_forecast(_band(inp), run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)))
 
 
 def score_forecast(spark: SparkSession, data_dir: str, run_id: str = "forecast") -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "faultline", **conf: str) -> SparkSession:
@@ -59,3 +60,18 @@ def shared_root(spark: SparkSession) -> str:
 def store_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, e.g. ``store_path(spark, 'rollups')``."""
     return posixpath.join(shared_root(spark), "faultline", *parts)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` under the checkpoint folder and return a DataFrame
+    reading it, computing ``df`` once.
+
+    A reliable checkpoint writes in a job of its own; keeping the rows while it
+    runs stops that job from recomputing them.  A lost executor later rereads
+    the written files instead of replaying the lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -247,6 +247,12 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_c
     )
 
 
+def replace_partitioned(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str | Column]) -> None:
+    """Replace a whole partitioned table (a full rebuild), files sorted inside
+    each task; the commit leaves the ``_SUCCESS`` marker readers check."""
+    df.sortWithinPartitions(*partition_cols, *sort_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+
+
 def refresh_table(df: DataFrame, path: str) -> None:
     """Replace a whole derived table, so a rerun never doubles it."""
     df.write.mode("overwrite").parquet(path)
