@@ -18,12 +18,12 @@ from faultline.session import cut_lineage
 HEAD, SHAPES = 16, 16
 CLASSES = HEAD + SHAPES
 #: A history word is hashed to so many bits; a context is a pair of them.
-WORD_BITS = 9
+WORD_BITS = 8
 CONTEXTS = 1 << 2 * WORD_BITS
 #: Buckets of hashed pair features.
-PAIRS_LOG2 = 14
-#: Counts of one frequent word per slot are sent to all tasks (8 MB).
-SLOTS_LOG2 = 19
+PAIRS_LOG2 = 13
+#: Counts of one frequent word per slot are sent to all tasks (4 MB).
+SLOTS_LOG2 = 18
 ADDED = 0.1
 END = np.uint64(1 << 60)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -218,7 +218,8 @@ def context_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """How often each class follows each context in all texts.
 
     The model sees a text only through these pairs, so their counts are all
-    that its gradient needs.  ``cell`` numbers at most 2^23 pairs."""
+    that its gradient needs.  There are at most 2^21, numbered by ``cell``,
+    however much text is read, so few tasks hold them all."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,7 +288,7 @@ def context_gains(vocabulary: Vocabulary, weights: np.ndarray, unseen: np.ndarra
         ratio = class_probabilities(weights, vocabulary.prior, part) / vocabulary.prior
         parts.append(np.log10(np.column_stack([ratio, ratio[:, HEAD:] @ unseen])).astype(np.float32))
     gains = np.concatenate(parts)
-    return gains[:, :CLASSES].reshape(-1), gains[:, CLASSES].copy()
+    return gains[:, :CLASSES].astype(np.float16).reshape(-1), gains[:, CLASSES].copy()
 
 
 def score_known(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, unseen: np.ndarray) -> DataFrame:
@@ -302,7 +303,7 @@ def score_known(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, un
             for first, texts in chunks(batch, 1):
                 tokens, n = tokenise(texts), len(texts)
                 context = contexts(tokens)
-                gain = gains[context * CLASSES + words.classes(tokens.key)]
+                gain = gains[context * CLASSES + words.classes(tokens.key)].astype(np.float32)
                 slot = (tokens.key >> np.uint64(4)) & np.uint64((1 << SLOTS_LOG2) - 1)
                 known = words.slot_keys[slot] == tokens.key
                 base = np.where(known, np.log10((words.slot_counts[slot] + ADDED) / words.total), 0.0)
@@ -348,7 +349,7 @@ def score_documents(docs: DataFrame, updates: int = 8, id_col: str = "doc_id", t
     training = ready.where("not held_out")
     counts = cut_lineage(word_counts(training.select("text")))
     vocabulary, unseen, train_tokens = learn_vocabulary(counts)
-    cells = cut_lineage(context_counts(training.select("text"), vocabulary).coalesce(16))
+    cells = cut_lineage(context_counts(training.select("text"), vocabulary).coalesce(4))
     weights = train(cells, vocabulary.prior, updates)
 
     scored = cut_lineage(score_known(ready, vocabulary, weights, unseen).withColumn("row", F.monotonically_increasing_id()))
