@@ -31,8 +31,8 @@ def in_window(start: str | dt.date, end: str | dt.date, time_col: str = "event_t
 
     Written as a timestamp range so the predicate reaches the Parquet scan.
     """
-    lo = dt.datetime.combine(_as_date(start), dt.time())
-    hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
+    lo = dt.datetime.combine(_as_date(start), dt.time(), dt.timezone.utc)
+    hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     t = F.col(time_col)
     return (t >= F.lit(lo)) & (t < F.lit(hi))
 

@@ -45,8 +45,9 @@ ALERT_COLUMNS = [
 
 
 def binomial_z(obs: Column, p: Column, n: Column, phi: float) -> Column:
-    """(obs - p) / (phi * sqrt(p (1 - p) / n) + 1e-12); NULL when an input is NULL or n is 0."""
-    return F.try_divide(obs - p, F.lit(phi) * F.sqrt(F.try_divide(p * (F.lit(1.0) - p), n)) + F.lit(1e-12))
+    """(obs - p) / (phi * sqrt(p (1 - p) / n) + 1e-12); NULL when an input is NULL, n is 0
+    or p is no rate between 0 and 1."""
+    return F.try_divide(obs - p, F.lit(phi) * F.sqrt(F.when(p.between(0, 1), F.try_divide(p * (F.lit(1.0) - p), n))) + F.lit(1e-12))
 
 
 def rate_scores(
@@ -325,7 +326,7 @@ def top_outperformers(scores: DataFrame, k: int = 5) -> DataFrame:
 def model_gap_check(scores: DataFrame, z_gap: float = 3.0, min_days: int = 5) -> DataFrame:
     """Segments off expectation in the same direction on every scored day:
     a driver missing from the book, not an incident."""
-    dev = F.lit(100.0) * (ratio("obs", "p") - F.lit(1.0))
+    dev = round_even(F.lit(100.0) * (ratio("obs", "p") - F.lit(1.0)), 2)
     grouped = scores.groupBy("dimension", F.col("value").alias("segment"), "metric").agg(
         F.count("z").alias("days_scored"),
         F.count(F.when(F.col("z") < -z_gap, 1)).alias("days_low"),

@@ -5,14 +5,14 @@ partial sums under its own source (``stream-<batch id>``) and a backfill writes
 ``source=backfill``.  Both use dynamic partition overwrite, so replaying a
 micro-batch or rerunning a backfill replaces exactly what it wrote before.
 
-On read, a month that has a backfill is taken from the backfill alone: the
-backfill was rebuilt from every stored event of that month, so the streamed
-partials of that month are superseded rather than added.  Other months sum
-their partials.
+A backfill is rebuilt from every stored event of its months, so it replaces the
+partials that were there before it.  It lists them under ``<path>_covered``; on
+read those are left out, and all others, later ones included, are added up.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +21,7 @@ from faultline.functions.metrics import month_of
 from faultline.operators.enrich import Dimensions, label_events
 from faultline.operators.rollups import merge_rollups, rollup_marginal_1h
 from faultline.schemas import EVENT_COLUMNS, MEASURES
+from faultline.session import cut_lineage
 from faultline.sources.tables import read_event_store, write_partitions
 
 BACKFILL = "backfill"
@@ -48,14 +49,26 @@ def write_rollup_partials(rollup: DataFrame, path: str, source: str) -> None:
 
 
 def read_rollup_store(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
-    """The merged hourly marginal rollup; backfilled months shadow their partials."""
+    """The merged hourly marginal rollup, without the partials that a backfill replaced."""
     raw = spark.read.schema(ROLLUP_STORE_SCHEMA).parquet(path)
     if months is not None:
         raw = raw.where(F.col("month").isin(list(months)))
-    backfilled = raw.where(F.col("source") == BACKFILL).select("month").distinct()
-    partial = raw.where(F.col("source") != BACKFILL).join(F.broadcast(backfilled), "month", "left_anti")
-    kept = raw.where(F.col("source") == BACKFILL).unionByName(partial)
-    return merge_rollups(kept, ["dimension", "value", "hour"])
+    try:
+        covered = spark.read.schema("source string, month string").parquet(f"{path}_covered")
+        raw = raw.join(covered, ["month", "source"], "left_anti")
+    except AnalysisException:  # no backfill yet
+        pass
+    return merge_rollups(raw, ["dimension", "value", "hour"])
+
+
+def stored_partials(spark: SparkSession, path: str, months: list[str]) -> DataFrame:
+    """month and source of the partials that are stored for ``months``."""
+    empty = spark.createDataFrame([], "month string, source string")
+    try:
+        raw = spark.read.schema(ROLLUP_STORE_SCHEMA).parquet(path)
+    except AnalysisException:
+        return empty
+    return raw.where(F.col("month").isin(months) & (F.col("source") != BACKFILL)).select("month", "source").distinct()
 
 
 def stored_months(spark: SparkSession, events_path: str) -> list[str]:
@@ -70,12 +83,14 @@ def backfill_marginal(
     """Rebuild the hourly marginal rollup of ``months`` from stored events.
 
     Reads only those month partitions of the event store, replaces only those
-    months in the rollup store (and shadows their streamed partials), and
+    months in the rollup store, with all partials stored so far, and
     returns the stored rollup of those months.  Running it twice gives the
     same rows.
     """
     months = months if months is not None else stored_months(spark, events_path)
     events = read_event_store(spark, events_path, months).select(*EVENT_COLUMNS)
     rollup = rollup_marginal_1h(label_events(events, dims))
+    covered = cut_lineage(stored_partials(spark, rollup_path, months))
     write_rollup_partials(rollup, rollup_path, BACKFILL)
+    write_partitions(covered, f"{rollup_path}_covered", ["month"])
     return read_rollup_store(spark, rollup_path, months).select("dimension", "value", "hour", *MEASURES)

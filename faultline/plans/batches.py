@@ -32,7 +32,8 @@ def score_new_batch(
     """Append the drop (events at or after ``drop_start``), rescore its days and
     return their incident timeline rows.  Volume scores use every stored day."""
     spark = inputs.spark
-    root = store or run_store(inputs, "batches")
+    # Each drop has a store of its own, so drops that overlap never add up.
+    root = store or posixpath.join(run_store(inputs, "batches"), inputs.version(), f"{drop_start:%Y%m%dT%H%M%S}")
     events_path = posixpath.join(root, "events")
     all_events = inputs.events()
     history = all_events.where(F.col("event_time") < F.lit(drop_start))
@@ -55,10 +56,11 @@ def score_new_batch(
     recent = read_event_store(spark, events_path, months).where(F.to_date("event_time") >= F.lit(drop_day)).select(*EVENT_COLUMNS)
 
     rev_path, fill_path = posixpath.join(root, "expected_revenue_1d"), posixpath.join(root, "expected_fills_1d")
-    write_partitions(expected.expected_revenue_1d(recent, dims, price), rev_path, ["day"])
-    write_partitions(expected.expected_fills_1d(recent, dims, fill), fill_path, ["day"])
-    rev = spark.read.parquet(rev_path).where(F.col("day") >= F.lit(drop_day))
-    fil = spark.read.parquet(fill_path).where(F.col("day") >= F.lit(drop_day))
+    new_rev, new_fil = expected.expected_revenue_1d(recent, dims, price), expected.expected_fills_1d(recent, dims, fill)
+    write_partitions(new_rev, rev_path, ["day"])
+    write_partitions(new_fil, fill_path, ["day"])
+    rev = spark.read.schema(new_rev.schema).parquet(rev_path).where(F.col("day") >= F.lit(drop_day))
+    fil = spark.read.schema(new_fil.schema).parquet(fill_path).where(F.col("day") >= F.lit(drop_day))
 
     alerts = detect.score_alerts(fil, rev)
     daily = detect.daily_requests(read_event_store(spark, events_path).select("event_time"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultline.operators.enrich import Dimensions, label_events
 from faultline.schemas import DIMENSION_TABLES, UNFILLED
@@ -20,10 +22,25 @@ class Inputs:
     data_dir: str
     _dims: Dimensions | None = field(default=None, repr=False)
     _events: DataFrame | None = field(default=None, repr=False)
+    _version: str | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
 
+    def version(self) -> str:
+        """A value that changes whenever a file of the input tables does.
+
+        Only paths, sizes and modification times are read, not the files."""
+        if self._version is None:
+            total = None
+            for name in ("ad_events", *DIMENSION_TABLES):
+                listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                files = listed.load(table_path(self.data_dir, name)).select("path", "modificationTime", "length")
+                total = files if total is None else total.unionByName(files)
+            mark = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
+            self._version = hashlib.sha1(str(total.agg(mark, F.count("*")).first()).encode()).hexdigest()[:12]
+        return self._version
+
     def events(self) -> DataFrame:
         if self._events is None:
             self._events = read_events(self.spark, table_path(self.data_dir, "ad_events"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from faultline.operators.enrich import label_events
 from faultline.operators.evidence import evidence_table as build_evidence
 from faultline.operators.onset import onset_recovery as find_onsets
 from faultline.plans.inputs import Inputs
-from faultline.plans.nightly import SERIES_ORIGIN, SNAPSHOT_CUT, TRAIN_END, TRAIN_START, Nightly, run_store
+from faultline.plans.nightly import SERIES_ORIGIN, SNAPSHOT_CUT, TRAIN_END, TRAIN_START, Nightly, input_store, run_store
 from faultline.schemas import ADVERTISER_DIMENSIONS, DIMENSIONS, EVENT_COLUMNS, MEASURES
 from faultline.session import cut_lineage
 from faultline.sources import tables
@@ -90,7 +91,7 @@ def _store_by_month(df: DataFrame, path: str, time_col: str, sort_cols: list[str
 def rollup_totals_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute totals, stored by month."""
     inp = _inputs(spark, data_dir)
-    path = posixpath.join(run_store(inp, "store"), "rollup_totals_1m")
+    path = posixpath.join(input_store(inp), "rollup_totals_1m")
     out = _store_by_month(rollups.rollup_totals_1m(inp.events()), path, "minute", ["minute"])
     return out.select("minute", *MEASURES)
 
@@ -118,7 +119,7 @@ def stored_marginal_1h(inp: Inputs, months: list[str] | None = None) -> DataFram
     of the raw events.  ``rollup_marginal_1h`` rebuilds it.
     """
     spark = inp.spark
-    path = posixpath.join(run_store(inp, "store"), "rollup_marginal_1h")
+    path = posixpath.join(input_store(inp), "rollup_marginal_1h")
     if not tables.is_complete(spark, path):
         _store_by_month(build_marginal_1h(inp), path, "hour", ["dimension", "value", "hour"])
     schema = "dimension string, value string, hour timestamp, requests bigint, fills bigint, impressions bigint, clicks bigint, revenue double, month string"
@@ -131,7 +132,7 @@ def stored_marginal_1h(inp: Inputs, months: list[str] | None = None) -> DataFram
 def rollup_marginal_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly marginal rollup of the nine dimensions, stored by month."""
     inp = _inputs(spark, data_dir)
-    path = posixpath.join(run_store(inp, "store"), "rollup_marginal_1h")
+    path = posixpath.join(input_store(inp), "rollup_marginal_1h")
     out = _store_by_month(build_marginal_1h(inp), path, "hour", ["dimension", "value", "hour"])
     return out.select("dimension", "value", "hour", *MEASURES)
 
@@ -140,7 +141,7 @@ def rollup_os_country_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly OS version x country rollup, stored by month."""
     inp = _inputs(spark, data_dir)
     lab = label_events(inp.events().select(*EVENT_COLUMNS), inp.dims())
-    path = posixpath.join(run_store(inp, "store"), "rollup_os_country_1h")
+    path = posixpath.join(input_store(inp), "rollup_os_country_1h")
     out = _store_by_month(rollups.rollup_pair_1h(lab, "os_version", "country"), path, "hour", ["os_version", "country", "hour"])
     return out.select("os_version", "country", "hour", *rollups.PAIR_MEASURES)
 
@@ -151,7 +152,7 @@ def backfill_rollups(spark: SparkSession, data_dir: str, months: list[str] | Non
     from faultline.plans.backfill import backfill_marginal
 
     inp = _inputs(spark, data_dir)
-    root = run_store(inp, "store")
+    root = input_store(inp)
     events_path = posixpath.join(root, "events")
     tables.ensure_batch(inp.events(), events_path, "ad_events")
     return backfill_marginal(spark, events_path, posixpath.join(root, "rollup_marginal_1h_store"), inp.dims(), months)
@@ -174,7 +175,7 @@ def restate_history(spark: SparkSession, data_dir: str, before: dt.datetime = SN
     inp = _inputs(spark, data_dir)
     old = inp.events().where(F.col("event_time") < F.lit(before))
     lab = label_events(old, inp.dims(), current=True)
-    path = posixpath.join(run_store(inp, "store"), "rollup_marginal_1h_restated")
+    path = posixpath.join(input_store(inp), "rollup_marginal_1h_restated")
     out = _store_by_month(rollups.rollup_marginal_1h(lab), path, "hour", ["dimension", "value", "hour"])
     return out.select("dimension", "value", "hour", *MEASURES)
 
@@ -273,7 +274,7 @@ def publish_findings(spark: SparkSession, data_dir: str, run_id: str = "nightly"
     n = Nightly(_inputs(spark, data_dir))
     path = posixpath.join(run_store(n.inputs, "published"), "alerts")
     published = n.alerts().withColumn("run_id", F.lit(run_id))
-    tables.write_partitions(published, path, ["run_id"])
+    published.drop("run_id").write.mode("overwrite").parquet(posixpath.join(path, f"run_id={run_id}"))
     out = spark.read.schema(published.schema).parquet(path).where(F.col("run_id") == run_id)
     return out.select("run_id", *detect.ALERT_COLUMNS)
 
@@ -388,37 +389,49 @@ def rca_cross(spark: SparkSession, data_dir: str, a: str = "os_version", b: str
     return rca.rca_cross(_inputs(spark, data_dir).labelled(), a, b, metric, win)
 
 
-def _suspect(inp: Inputs, metric: str, win: rca.Windows) -> tuple[str, str]:
-    found = top_segment(stored_marginal_1h(inp, _window_months(win)), metric, win)
-    return found if found else ("ad_format", "banner")
+Segment = tuple[str, str]
 
 
-def uniformity_check(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS) -> DataFrame:
-    inp = _inputs(spark, data_dir)
-    return rca.uniformity_check(inp.labelled(), _suspect(inp, metric, win), metric, win)
+def _check_segment(
+    check: Callable[[DataFrame, Segment], DataFrame], inp: Inputs, segment: Segment | None, metric: str, win: rca.Windows
+) -> DataFrame:
+    """Run a check on the segment (dimension, value) that the caller names.
+
+    Without one, the segment that moved the metric most is checked; if none
+    did, there is nothing to check and the result is empty."""
+    if segment is None:
+        segment = top_segment(stored_marginal_1h(inp, _window_months(win)), metric, win)
+    if segment is None:
+        return check(inp.labelled().where(F.lit(False)), ("ad_format", ""))
+    return check(inp.labelled(), segment)
+
+
+def uniformity_check(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS, suspect: Segment | None = None) -> DataFrame:
+    """How evenly a change spreads inside the suspect segment."""
+    return _check_segment(lambda df, s: rca.uniformity_check(df, s, metric, win), _inputs(spark, data_dir), suspect, metric, win)
 
 
-def control_compare(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS, vary: str = "os_version") -> DataFrame:
-    """Hold the most concentrated segment outside ``vary`` fixed and compare
-    ``vary``'s values (default: fixed device model, varied OS version)."""
+def control_compare(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS, vary: str = "os_version", fixed: Segment | None = None) -> DataFrame:
+    """Hold the ``fixed`` segment and compare the values of ``vary``.
+
+    By default the most concentrated segment outside ``vary`` is fixed."""
     inp = _inputs(spark, data_dir)
-    rollup = stored_marginal_1h(inp, _window_months(win))
-    scan = rca.rca_scan(rollup, metric, win).where(~F.col("dimension").isin(ADVERTISER_DIMENSIONS + [vary]))
-    top = scan.where(F.col("concentration").isNotNull()).orderBy(F.col("concentration").desc(), "dimension").first()
-    dim = top["dimension"] if top else "device_model"
-    seg = rca.rca_seg(rollup, metric, dim, win).first()
-    fixed = (dim, seg["segment"]) if seg else ("ad_format", "banner")
+    if fixed is None:
+        rollup = stored_marginal_1h(inp, _window_months(win)).where(F.col("dimension") != vary)
+        fixed = top_segment(rollup, metric, win)
+    if fixed is None:
+        return rca.control_compare(inp.labelled().where(F.lit(False)), ("ad_format", ""), vary, metric, win)
     return rca.control_compare(inp.labelled(), fixed, vary, metric, win)
 
 
-def holdout_check(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS) -> DataFrame:
-    inp = _inputs(spark, data_dir)
-    return rca.holdout_check(inp.labelled(), _suspect(inp, metric, win), metric, win)
+def holdout_check(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS, suspect: Segment | None = None) -> DataFrame:
+    """Every segment's change with and without the suspect's traffic."""
+    return _check_segment(lambda df, s: rca.holdout_check(df, s, metric, win), _inputs(spark, data_dir), suspect, metric, win)
 
 
-def bleed_through_check(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS) -> DataFrame:
-    inp = _inputs(spark, data_dir)
-    return rca.bleed_through_check(inp.labelled(), _suspect(inp, metric, win), metric, win)
+def bleed_through_check(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS, cause: Segment | None = None) -> DataFrame:
+    """Whether each segment's move is only its overlap with the cause."""
+    return _check_segment(lambda df, s: rca.bleed_through_check(df, s, metric, win), _inputs(spark, data_dir), cause, metric, win)
 
 
 def displacement_check(spark: SparkSession, data_dir: str, dim: str = "ad_format", a: str = "video", b: str = "rewarded", win: rca.Windows = PRICE_WINDOWS) -> DataFrame:

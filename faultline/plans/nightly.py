@@ -28,7 +28,7 @@ from faultline.sources.tables import read_table, refresh_table
 # and the newer snapshot takes over at SNAPSHOT_CUT.
 TRAIN_START = "2026-06-08"
 TRAIN_END = "2026-07-05"
-SNAPSHOT_CUT = dt.datetime(2026, 7, 6)
+SNAPSHOT_CUT = dt.datetime(2026, 7, 6, tzinfo=dt.timezone.utc)
 SERIES_ORIGIN = "2026-06-01"
 
 
@@ -38,6 +38,14 @@ def run_store(inputs: Inputs, name: str = "nightly") -> str:
     return store_path(inputs.spark, name, tag)
 
 
+def input_store(inputs: Inputs) -> str:
+    """Store folder of tables derived from the input files as they are now.
+
+    Once a file is added, replaced or removed the folder is another one, so no
+    job reads a table built from older input."""
+    return posixpath.join(run_store(inputs, "store"), inputs.version())
+
+
 @dataclass
 class Nightly:
     """Books, expected values, alerts and incidents of one input folder.

@@ -1,7 +1,7 @@
 """Reference SQL of the jobs whose result can be stated in plain SQL.
 
 Each ``sql/<job>.sql`` file computes what the job of the same name returns,
-written independently for DuckDB over the input tables registered as views
+in DuckDB's dialect over the input tables registered as views
 under their own names.  The test suite compares every job with its file.
 """
 

@@ -160,6 +160,6 @@ al AS (
 sc AS (SELECT * FROM allz WHERE dimension <> 'TOTAL')
 SELECT dimension, value AS segment, metric, count(zu)::BIGINT AS days_scored,
        count(*) FILTER (WHERE zu < -3)::BIGINT AS days_low, count(*) FILTER (WHERE zu > 3)::BIGINT AS days_high,
-       median(100 * (obs / p - 1)) AS median_dev_pct
+       median(round_even(100 * (obs / p - 1), 2)) AS median_dev_pct
 FROM sc GROUP BY ALL
 HAVING count(zu) >= 5 AND (count(*) FILTER (WHERE zu < -3) = count(zu) OR count(*) FILTER (WHERE zu > 3) = count(zu))

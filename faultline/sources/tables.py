@@ -35,25 +35,9 @@ def normalize_events(events: DataFrame) -> DataFrame:
     )
 
 
-def spread_input(df: DataFrame, by: str = "event_time") -> DataFrame:
-    """Give an input that arrives in fewer splits than the cluster has cores
-    (a file written as one row group cannot be split) one exchange, so the
-    per-row work -- lookups, fan-out, partial sums -- runs on every core.
-
-    Hash partitioning on the near-unique event time spreads rows evenly and,
-    unlike a round-robin exchange, needs no sort to stay deterministic on
-    retry.  A large input already has thousands of splits and is left alone:
-    no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, by)
-    return df
-
-
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Raw ad requests from Parquet with the declared schema, nothing inferred."""
-    return normalize_events(spread_input(spark.read.schema(EVENT_SCHEMA).parquet(path)))
+    return normalize_events(spark.read.schema(EVENT_SCHEMA).parquet(path))
 
 
 def read_snapshots(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -175,23 +159,23 @@ EVENT_STORE_SCHEMA = T.StructType(
 def store_events(events: DataFrame, path: str, batch_id: str) -> None:
     """Write one batch of events into the event store.
 
-    Partitioned by month and batch id, rows range-partitioned and sorted by hour
-    then app inside files, so time filters skip files by Parquet statistics and
-    a hot app is split across tasks by hour.  Rewriting the same batch id
-    replaces that batch's partitions; a new batch id appends.  Duplicates are
+    Each batch has a folder of its own with a partition per month, so writing a
+    batch id again replaces all of it, months that it no longer has included; a
+    new batch id appends.  Rows are range-partitioned and sorted by hour, app
+    and time, so time filters skip files by Parquet statistics and an app's
+    busy hour is split over tasks.  Duplicates are
     kept: the fact has no event id and a replayed block counts twice.
     """
     hour = hour_of("event_time")
     (
         normalize_events(events)
         .withColumn("month", month_of("event_time"))
-        .withColumn("batch", F.lit(batch_id))
-        .repartitionByRange("month", hour, "app_id")
-        .sortWithinPartitions(hour, "app_id")
+        .repartitionByRange("month", hour, "app_id", "event_time")
+        .sortWithinPartitions("month", hour, "app_id", "event_time")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month", "batch")
-        .parquet(path)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("month")
+        .parquet(posixpath.join(path, f"batch={batch_id}"))
     )
 
 

@@ -130,9 +130,9 @@ def stream_alerts(
         if not touched:
             return
         days = F.col("day").isin(touched)
-        rev_all = merge_rollups(spark.read.parquet(rev_path).where(days), ["day", "dimension", "value"], ["impressions", "revenue", "revenue_expected"])
+        rev_all = merge_rollups(spark.read.schema(rev.schema).parquet(rev_path).where(days), ["day", "dimension", "value"], ["impressions", "revenue", "revenue_expected"])
         fil_all = merge_rollups(
-            spark.read.parquet(fill_path).where(days),
+            spark.read.schema(fil.schema).parquet(fill_path).where(days),
             ["day", "dimension", "value"],
             ["requests", "fills", "fills_expected", "impressions", "imps_expected", "revenue"],
         )

@@ -24,10 +24,3 @@ def test_events_are_read_with_the_declared_schema(spark):
     ev = tables.read_events(spark, tables.table_path(data_dir("sf0.001"), "ad_events"))
     assert [f.name for f in ev.schema.fields] == [f.name for f in EVENT_SCHEMA.fields]
     assert ev.where("advertiser_id IS NULL").count() == 0
-
-
-def test_spreading_leaves_a_split_input_alone(spark):
-    many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert tables.spread_input(many.withColumnRenamed("id", "event_time")).rdd.getNumPartitions() == many.rdd.getNumPartitions()
-    one = spark.range(1000).coalesce(1).withColumnRenamed("id", "event_time")
-    assert tables.spread_input(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
