@@ -13,6 +13,7 @@ flexible model absorbs a step change into its trend and the anomaly vanishes.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.window import Window
 
 from faultline.functions.metrics import ratio
 from faultline.schemas import TOTAL_DIMENSION, TOTAL_VALUE
+from faultline.session import cut_lineage
 
 SERIES_METRICS = ["revenue", "requests", "fill_rate", "render_rate", "ctr", "ecpm"]
 SERIES_KEY = ["dim_name", "dim_value", "metric"]
@@ -60,7 +62,7 @@ def trailing_weekday_median(series: DataFrame, weeks: int = 3) -> DataFrame:
     )
 
 
-def forecast_band(series: DataFrame, fit: Column | None = None, width: float = 0.99) -> DataFrame:
+def forecast_band(series: DataFrame, fit: Column | None = None, width: float = 0.99, min_changes: int = 7) -> DataFrame:
     """Per series: yhat = trend x weekday ratio, with a ``width`` band.
 
     * weekday ratio, first pass: median of y / mean(y) per weekday over the
@@ -70,7 +72,11 @@ def forecast_band(series: DataFrame, fit: Column | None = None, width: float = 0
     * noise: the robust spread (1.4826 x MAD) of week-over-week relative
       changes on fit days, divided by sqrt(2) -- a difference of two noisy
       days -- so it does not shrink with how closely the model fits itself;
-    * band: yhat x (1 +- z x noise), z the two-sided normal quantile.
+    * band: yhat x (1 +- t x noise x spread), a prediction interval.  ``spread``
+      adds the errors of the fitted line, which grow away from the fit days, and
+      of the weekday median.  ``t`` is the normal quantile, widened because the
+      noise is itself estimated from few changes.  Series with less than
+      ``min_changes`` week-over-week changes, or none that differ, get no band.
 
     ``fit`` is a predicate on ``day`` choosing the training days (default all).
     Every step is a grouped aggregate or join per series.
@@ -89,7 +95,8 @@ def forecast_band(series: DataFrame, fit: Column | None = None, width: float = 0
     )
     deseason = train.join(first, SERIES_KEY + ["_wd"]).withColumn("_yd", F.try_divide(F.col("y"), F.col("_r0")))
     line = deseason.groupBy(*SERIES_KEY).agg(
-        F.regr_slope("_yd", "_x").alias("_slope"), F.regr_intercept("_yd", "_x").alias("_icpt"), F.avg("_yd").alias("_dmean")
+        F.regr_slope("_yd", "_x").alias("_slope"), F.regr_intercept("_yd", "_x").alias("_icpt"), F.avg("_yd").alias("_dmean"),
+        F.count("_yd").alias("_n"), F.avg("_x").alias("_xmean"), F.regr_sxx("_yd", "_x").alias("_sxx"),
     )
     s = s.join(line, SERIES_KEY, "left").withColumn(
         "_trend", F.when(F.col("_slope").isNotNull(), F.col("_icpt") + F.col("_slope") * F.col("_x")).otherwise(F.col("_dmean"))
@@ -106,10 +113,18 @@ def forecast_band(series: DataFrame, fit: Column | None = None, width: float = 0
     noise = (
         wow.join(centre, SERIES_KEY)
         .groupBy(*SERIES_KEY)
-        .agg((F.lit(1.4826 / 2 ** 0.5) * F.median(F.abs(F.col("_chg") - F.col("_cm")))).alias("_s"))
+        .agg(
+            (F.lit(1.4826 / 2 ** 0.5) * F.median(F.abs(F.col("_chg") - F.col("_cm")))).alias("_s"),
+            F.count("_chg").alias("_m"),
+        )
+        .where((F.col("_m") >= min_changes) & (F.col("_s") > 0))
     )
     s = s.join(noise, SERIES_KEY, "left")
-    half = F.abs(F.col("yhat")) * F.lit(z) * F.coalesce(F.col("_s"), F.lit(0.0))
+    # A median's variance is pi/2 times that of a mean; the MAD is 37% efficient.
+    line_error = 1 / F.col("_n") + F.try_divide(F.pow(F.col("_x") - F.col("_xmean"), F.lit(2)), F.col("_sxx"))
+    spread = F.sqrt(1 + line_error + F.lit(7 * math.pi / 2) / F.col("_n"))
+    t = z + F.lit((z ** 3 + z) / 4) / (0.37 * F.col("_m"))
+    half = F.abs(F.col("yhat")) * t * F.col("_s") * spread
     return s.select(
         "day", *SERIES_KEY, "y", "yhat",
         (F.col("yhat") - half).alias("yhat_lower"),
@@ -119,13 +134,14 @@ def forecast_band(series: DataFrame, fit: Column | None = None, width: float = 0
 
 def score_forecast(band: DataFrame, run_id: str, fitted_at: dt.datetime) -> DataFrame:
     """residual = y - yhat; z = residual / (yhat_upper - yhat) so deviations of
-    series on any scale rank together; anomaly when y leaves the band."""
+    series on any scale rank together; anomaly when y leaves the band
+    (never where there is none)."""
     residual = F.col("y") - F.col("yhat")
     return band.select(
         "day", *SERIES_KEY, "y", "yhat", "yhat_lower", "yhat_upper",
         residual.alias("residual"),
         F.try_divide(residual, F.col("yhat_upper") - F.col("yhat")).alias("z"),
-        ((F.col("y") < F.col("yhat_lower")) | (F.col("y") > F.col("yhat_upper"))).cast("tinyint").alias("is_anomaly"),
+        F.coalesce((F.col("y") < F.col("yhat_lower")) | (F.col("y") > F.col("yhat_upper")), F.lit(False)).cast("tinyint").alias("is_anomaly"),
         F.lit(run_id).alias("model_run_id"),
         F.lit(fitted_at).cast("timestamp").alias("fitted_at"),
     )
@@ -237,3 +253,59 @@ def cross_check_alerts(scored: DataFrame, medians: DataFrame, min_gap_pct: float
         "day", *SERIES_KEY, "y", "yhat", "z", fc_gap.alias("forecast_gap_pct"), "median_expected", "median_gap_pct", "n_weeks",
         F.when(F.coalesce(agree, F.lit(False)), "confirmed").otherwise("downgraded").alias("status"),
     )
+
+
+def rank_alerts(gated: DataFrame, inherited: DataFrame, checked: DataFrame) -> DataFrame:
+    """Alerts that no parent explains, ranked within each day.
+
+    An anomaly is absorbed if it is inherited from a parent that passed the
+    gates too; the parent, or whatever absorbed the parent, counts it.
+    Downgraded alerts rank last, the others by abs(z) x abs(impact).  The first
+    of a day fires unless it is downgraded.
+    """
+    key = ["day", *SERIES_KEY]
+    rows = gated.join(inherited.where("inherited").select(*key, "parent_name", "parent_value"), key, "left")
+    rows = cut_lineage(rows.join(checked.select(*key, F.col("status").alias("verdict")), key, "left"))
+    parent = rows.select(
+        "day",
+        "metric",
+        F.col("dim_name").alias("parent_name"),
+        F.col("dim_value").alias("parent_value"),
+        F.struct(F.col("parent_name").alias("name"), F.col("parent_value").alias("value")).alias("above"),
+        F.lit(True).alias("gated"),
+    )
+    up = ["day", "metric", "parent_name", "parent_value"]
+    placed = rows.join(parent, up, "left")
+    # A segment is at most two steps below the total: country, region, all.
+    top = parent.select("day", "metric", F.struct(F.col("parent_name").alias("name"), F.col("parent_value").alias("value")).alias("above"), F.lit(True).alias("above_gated"))
+    placed = placed.join(top, ["day", "metric", "above"], "left")
+    absorber = F.when(F.col("above_gated"), F.col("above")).when(
+        F.col("gated"), F.struct(F.col("parent_name").alias("name"), F.col("parent_value").alias("value"))
+    )
+    absorbed = (
+        placed.where("gated")
+        .groupBy("day", "metric", absorber["name"].alias("dim_name"), absorber["value"].alias("dim_value"))
+        .agg(F.count("*").alias("absorbed"))
+    )
+    down = F.col("verdict") == "downgraded"
+    score = F.abs("z") * F.abs("impact_usd")
+    order = Window.partitionBy("day").orderBy(down, score.desc_nulls_last(), "dim_name", "dim_value", "metric")
+    return (
+        placed.where("gated IS NULL")
+        .join(absorbed, key, "left")
+        .withColumn("impact_usd", F.col("revenue_at_risk"))
+        .withColumn("alert_rank", F.row_number().over(order))
+        .select(
+            *key, "y", "yhat", "z", "impact_usd", "verdict",
+            F.coalesce("absorbed", F.lit(0)).cast("long").alias("absorbed"),
+            "alert_rank",
+            ((F.col("alert_rank") == 1) & ~down).alias("fires"),
+        )
+    )
+
+
+def trigger_messages(alerts: DataFrame) -> DataFrame:
+    """One message per firing alert, with an id that is the same on every run."""
+    name = F.concat_ws("|", F.date_format("day", "yyyy-MM-dd"), *SERIES_KEY)
+    payload = F.to_json(F.struct("day", *SERIES_KEY, "y", "yhat", "z", "impact_usd"))
+    return alerts.where("fires").select(F.sha2(name, 256).alias("trigger_id"), "day", payload.alias("payload"))

@@ -105,7 +105,11 @@ def metrics_daily(labelled: DataFrame, dims: list[str] = DIMENSIONS) -> DataFram
 
     fill_rate, render_rate, ctr, ecpm and rpr are NULL on a zero denominator.
     """
-    return daily_marginals(labelled, dims).select("day", "dim_name", "dim_value", *MEASURES, *derive_metrics())
+    return with_rates(daily_marginals(labelled, dims))
+
+
+def with_rates(daily: DataFrame) -> DataFrame:
+    return daily.select("day", "dim_name", "dim_value", *MEASURES, *derive_metrics())
 
 
 def merge_rollups(partials: DataFrame, keys: list[str | Column], measures: list[str] = MEASURES) -> DataFrame:
@@ -116,6 +120,19 @@ def merge_rollups(partials: DataFrame, keys: list[str | Column], measures: list[
     return partials.groupBy(*keys).agg(*resum(measures))
 
 
+def daily_from_hourly(rollup_1h: DataFrame) -> DataFrame:
+    """:func:`daily_marginals` summed from the hourly marginal rollup.
+
+    Each dimension covers all traffic, so the TOTAL row adds up one of them."""
+    day = day_of("hour").alias("day")
+    segments = merge_rollups(rollup_1h, [day, F.col("dimension").alias("dim_name"), F.col("value").alias("dim_value")])
+    all_traffic = rollup_1h.where(F.col("dimension") == DIMENSIONS[0])
+    total = merge_rollups(
+        all_traffic, [day, F.lit(TOTAL_DIMENSION).alias("dim_name"), F.lit(TOTAL_VALUE).alias("dim_value")]
+    )
+    return total.unionByName(segments)
+
+
 def hourly_segment_rates(rollup_1h: DataFrame) -> DataFrame:
     """Rates per (dimension, value, hour) of an hourly marginal rollup."""
     return rollup_1h.select("dimension", "value", "hour", "requests", *derive_metrics())

@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 
 from faultline.functions.metrics import is_weekday, month_of
 from faultline.operators import books as bk
-from faultline.operators import detect, diagnostics, expected, forecast, incidents, rca, rollups
+from faultline.operators import detect, diagnosis, diagnostics, expected, forecast, incidents, rca, rollups
 from faultline.operators.enrich import label_events
 from faultline.operators.evidence import evidence_table as build_evidence
 from faultline.operators.onset import onset_recovery as find_onsets
+from faultline.plans import drops
 from faultline.plans.inputs import Inputs
 from faultline.plans.nightly import SERIES_ORIGIN, SNAPSHOT_CUT, TRAIN_END, TRAIN_START, Nightly, input_store, run_store
-from faultline.schemas import ADVERTISER_DIMENSIONS, DIMENSIONS, EVENT_COLUMNS, MEASURES
+from faultline.plans.partials import merge_partials_daily
+from faultline.schemas import ADVERTISER_DIMENSIONS, DIMENSIONS, EVENT_COLUMNS, MEASURES, TOTAL_DIMENSION
 from faultline.session import cut_lineage
 from faultline.sources import tables
+from faultline.sources.ranges import replace_range, stored_loads
 
 # Example investigation windows of the sample traffic: a fill-rate drop on
 # Tuesday-Thursday 2026-06-16..18 against the same weekdays a week earlier,
@@ -111,19 +114,22 @@ def _window_months(*wins: rca.Windows) -> list[str]:
     return sorted(months)
 
 
+def _marginal_path(inp: Inputs) -> str:
+    return posixpath.join(input_store(inp), "hourly_marginals")
+
+
 def stored_marginal_1h(inp: Inputs, months: list[str] | None = None) -> DataFrame:
     """The drill-down layer: the stored hourly marginal rollup of this input
     folder, built and stored on first use, read back pruned to ``months``.
 
     Root-cause scans read this table -- a few hundred rows per hour -- instead
-    of the raw events.  ``rollup_marginal_1h`` rebuilds it.
+    of the raw events.  ``rollup_marginal_1h`` rebuilds it and
+    ``ingest_drops`` keeps it current.
     """
-    spark = inp.spark
-    path = posixpath.join(input_store(inp), "rollup_marginal_1h")
-    if not tables.is_complete(spark, path):
-        _store_by_month(build_marginal_1h(inp), path, "hour", ["dimension", "value", "hour"])
-    schema = "dimension string, value string, hour timestamp, requests bigint, fills bigint, impressions bigint, clicks bigint, revenue double, month string"
-    out = spark.read.schema(schema).parquet(path)
+    path = _marginal_path(inp)
+    if not stored_loads(inp.spark, path):
+        replace_range(build_marginal_1h(inp), path, 0, "hour")
+    out = drops.read_rollup(inp.spark, path)
     if months is not None:
         out = out.where(F.col("month").isin(months))
     return out.select("dimension", "value", "hour", *MEASURES)
@@ -132,9 +138,29 @@ def stored_marginal_1h(inp: Inputs, months: list[str] | None = None) -> DataFram
 def rollup_marginal_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly marginal rollup of the nine dimensions, stored by month."""
     inp = _inputs(spark, data_dir)
-    path = posixpath.join(input_store(inp), "rollup_marginal_1h")
-    out = _store_by_month(build_marginal_1h(inp), path, "hour", ["dimension", "value", "hour"])
-    return out.select("dimension", "value", "hour", *MEASURES)
+    path = _marginal_path(inp)
+    replace_range(build_marginal_1h(inp), path, 0, "hour")
+    return drops.read_rollup(spark, path, [0]).select("dimension", "value", "hour", *MEASURES)
+
+
+#: Deliveries of the sample traffic; the third sends 2026-07-08 again.
+SAMPLE_DROPS = (
+    drops.Drop(until=SNAPSHOT_CUT),
+    drops.Drop(SNAPSHOT_CUT, SNAPSHOT_CUT + dt.timedelta(days=3)),
+    drops.Drop(SNAPSHOT_CUT + dt.timedelta(days=2)),
+)
+
+
+def ingest_drops(spark: SparkSession, data_dir: str, deliveries: tuple[drops.Drop, ...] = SAMPLE_DROPS) -> DataFrame:
+    """Take in the deliveries one after the other and show, by day, what the
+    hourly rollup that root-cause jobs read holds after each."""
+    inp = _inputs(spark, data_dir)
+    root, path, seen = posixpath.join(input_store(inp), "drops"), _marginal_path(inp), []
+    for number, drop in enumerate(deliveries, 1):
+        drops.take_drop(drop.rows(inp.events()), inp.dims(), root, path, number, drop)
+        held = merge_partials_daily(drops.read_rollup(spark, path, range(1, number + 1)))
+        seen.append(held.select(F.lit(number).alias("drop_no"), "*"))
+    return functools.reduce(DataFrame.unionByName, seen)
 
 
 def rollup_os_country_1h(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,15 +195,19 @@ def hourly_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.hourly_segment_rates(stored_marginal_1h(_inputs(spark, data_dir)))
 
 
+def stored_restated_1h(inp: Inputs, before: dt.datetime = SNAPSHOT_CUT) -> DataFrame:
+    """Hourly marginals of events before ``before`` under today's labels, built on first use."""
+    path = posixpath.join(input_store(inp), "hourly_marginals_restated", f"{before:%Y%m%dT%H%M%S}")
+    if not stored_loads(inp.spark, path):
+        old = inp.events().where(F.col("event_time") < F.lit(before))
+        replace_range(rollups.rollup_marginal_1h(label_events(old, inp.dims(), current=True)), path, 0, "hour")
+    return drops.read_rollup(inp.spark, path).select("dimension", "value", "hour", *MEASURES)
+
+
 def restate_history(spark: SparkSession, data_dir: str, before: dt.datetime = SNAPSHOT_CUT) -> DataFrame:
     """Hourly marginals of events before ``before`` under today's labels,
     stored apart from the as-of rollup."""
-    inp = _inputs(spark, data_dir)
-    old = inp.events().where(F.col("event_time") < F.lit(before))
-    lab = label_events(old, inp.dims(), current=True)
-    path = posixpath.join(input_store(inp), "rollup_marginal_1h_restated")
-    out = _store_by_month(rollups.rollup_marginal_1h(lab), path, "hour", ["dimension", "value", "hour"])
-    return out.select("dimension", "value", "hour", *MEASURES)
+    return stored_restated_1h(_inputs(spark, data_dir), before)
 
 
 # ---------------------------------------------------------------- books and expected values
@@ -284,6 +314,20 @@ def incident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Nightly(_inputs(spark, data_dir)).episodes()
 
 
+def diagnose_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One finding per incident: the whole segment, or only its crossing with a
+    second dimension.  A rerun replaces the stored findings."""
+    n = Nightly(_inputs(spark, data_dir))
+    root = posixpath.join(run_store(n.inputs, "published"), "findings")
+    tables.refresh_table(n.episodes(), posixpath.join(root, "episodes"))
+    episodes = tables.read_table(spark, posixpath.join(root, "episodes"))
+    first, last = episodes.agg(F.min(F.date_sub("start_day", 7)), F.max("end_day")).first()
+    events = n.events().where(bk.in_window(first, last) if first else F.lit(False))
+    cells = diagnosis.segment_cells(label_events(events, n.inputs.dims()), episodes.select("dimension", "segment"))
+    tables.refresh_table(diagnosis.diagnose(episodes, cells), posixpath.join(root, "diagnosis"))
+    return tables.read_table(spark, posixpath.join(root, "diagnosis"))
+
+
 @detached
 def onset_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
@@ -309,7 +353,7 @@ def alert_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 @detached
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
-    daily = rollups.daily_marginals(n.inputs.labelled())
+    daily = rollups.daily_from_hourly(stored_marginal_1h(n.inputs))
     return incidents.incident_impact(n.episodes(), daily, n.expected_fills())
 
 
@@ -327,9 +371,7 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 @detached
 def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
-    totals = n.events().groupBy(F.to_date("event_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("revenue").alias("revenue")
-    )
+    totals = rollups.daily_from_hourly(stored_marginal_1h(n.inputs)).where(F.col("dim_name") == TOTAL_DIMENSION)
     return incidents.daily_digest(totals, n.episodes(), n.timeline())
 
 
@@ -468,7 +510,8 @@ def compare_baselines(spark: SparkSession, data_dir: str, win: rca.Windows = rca
     """Base window before the relabelling, test window after it."""
     inp = _inputs(spark, data_dir)
     as_of = stored_marginal_1h(inp, _window_months(win))
-    restated = rollups.rollup_marginal_1h(label_events(inp.events(), inp.dims(), current=True))
+    compared = inp.events().where(win.in_base_time("event_time") | win.in_test_time("event_time"))
+    restated = rollups.rollup_marginal_1h(label_events(compared, inp.dims(), current=True))
     return diagnostics.compare_baselines(as_of, restated, win)
 
 
@@ -502,7 +545,14 @@ def model_gap_check(
 # ---------------------------------------------------------------- forecast band
 
 def _series(inp: Inputs) -> DataFrame:
-    return forecast.build_series(rollups.metrics_daily(inp.labelled()))
+    return forecast.build_series(rollups.with_rates(rollups.daily_from_hourly(stored_marginal_1h(inp))))
+
+
+def _restated_daily(inp: Inputs) -> DataFrame:
+    """Daily marginals with today's labels throughout, so that relabelling
+    moves no traffic between the segments of a forecast."""
+    recent = stored_marginal_1h(inp).where(F.col("hour") >= F.lit(SNAPSHOT_CUT))
+    return rollups.daily_from_hourly(stored_restated_1h(inp).unionByName(recent))
 
 
 def build_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,7 +564,7 @@ def trailing_weekday_median(spark: SparkSession, data_dir: str, weeks: int = 3)
 
 
 def _band(inp: Inputs) -> DataFrame:
-    series = cut_lineage(_series(inp))
+    series = cut_lineage(forecast.build_series(rollups.with_rates(_restated_daily(inp))))
     lo, hi = dt.date.fromisoformat(TRAIN_START), dt.date.fromisoformat(TRAIN_END)
     return forecast.forecast_band(series, F.col("day").between(F.lit(lo), F.lit(hi)))
 
@@ -533,7 +583,7 @@ def score_forecast(spark: SparkSession, data_dir: str, run_id: str = "forecast")
 
 def gate_anomalies(spark: SparkSession, data_dir: str, min_requests: int = 5000, min_share: float = 0.005) -> DataFrame:
     inp = _inputs(spark, data_dir)
-    return forecast.gate_anomalies(_scored(inp), rollups.daily_marginals(inp.labelled()), min_requests, min_share)
+    return forecast.gate_anomalies(_scored(inp), _restated_daily(inp), min_requests, min_share)
 
 
 def top_anomalies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -558,6 +608,27 @@ def cross_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.cross_check_alerts(scored, medians)
 
 
+def forecast_alerts(spark: SparkSession, data_dir: str, run_id: str = "forecast") -> DataFrame:
+    """Ranked forecast alerts, at most one of which fires per day.
+
+    The forecasts and one message per firing alert are stored under the run id;
+    running it again replaces both."""
+    inp = _inputs(spark, data_dir)
+    root = posixpath.join(run_store(inp, "published"), "forecasts", f"run_id={run_id}")
+    tables.refresh_table(_scored(inp, run_id), posixpath.join(root, "scores"))
+    scored = tables.read_table(spark, posixpath.join(root, "scores"))
+    gated = forecast.gate_anomalies(scored, _restated_daily(inp))
+    hierarchy = forecast.segment_hierarchy(inp.dims().current("geo_devices"), scored.select("dim_name", "dim_value"))
+    medians = forecast.trailing_weekday_median(scored.select("day", *forecast.SERIES_KEY, "y"))
+    alerts = forecast.rank_alerts(
+        gated, forecast.suppress_inherited(scored, hierarchy), forecast.cross_check_alerts(scored, medians)
+    )
+    tables.refresh_table(alerts, posixpath.join(root, "alerts"))
+    alerts = tables.read_table(spark, posixpath.join(root, "alerts"))
+    tables.refresh_table(forecast.trigger_messages(alerts), posixpath.join(root, "triggers"))
+    return alerts
+
+
 # ---------------------------------------------------------------- new data drops
 
 def score_new_batch(spark: SparkSession, data_dir: str, drop_start: dt.datetime = SNAPSHOT_CUT) -> DataFrame:

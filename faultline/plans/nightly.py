@@ -21,7 +21,7 @@ from faultline.operators import books as bk
 from faultline.operators import detect, expected, incidents
 from faultline.plans.inputs import Inputs
 from faultline.session import store_path
-from faultline.sources.tables import read_table, refresh_table
+from faultline.sources.tables import is_complete, read_table, refresh_table
 
 # Defaults of the sample traffic (40 days from Monday 2026-06-01): the books
 # are learned on four full weeks of weekdays under the older label snapshot,
@@ -50,8 +50,8 @@ def input_store(inputs: Inputs) -> str:
 class Nightly:
     """Books, expected values, alerts and incidents of one input folder.
 
-    Thresholds default to the production values.  Every stored stage is
-    replaced on rerun.
+    Thresholds default to the production values.  A stage is computed once per
+    version of the input and combination of settings it depends on.
     """
 
     inputs: Inputs
@@ -68,16 +68,18 @@ class Nightly:
 
     def __post_init__(self) -> None:
         if self.store is None:
-            self.store = run_store(self.inputs)
+            self.store = posixpath.join(input_store(self.inputs), "nightly")
 
     @property
     def spark(self):
         return self.inputs.spark
 
-    def _stored(self, name: str, build) -> DataFrame:
+    def _stored(self, name: str, build, *settings: float) -> DataFrame:
         if name not in self._memo:
-            path = posixpath.join(self.store, name)
-            refresh_table(build(), path)
+            used = "-".join(str(s) for s in (self.train_start, self.train_end, *settings))
+            path = posixpath.join(self.store, name, used)
+            if not is_complete(self.spark, path):
+                refresh_table(build(), path)
             self._memo[name] = read_table(self.spark, path)
         return self._memo[name]
 
@@ -127,8 +129,12 @@ class Nightly:
                 sigma=self.sigma,
                 z_min=self.z_min,
             ),
+            *self._alert_settings(),
         )
 
+    def _alert_settings(self) -> tuple[float, ...]:
+        return (self.min_requests, self.min_impressions, self.phi, self.sigma, self.z_min)
+
     def daily_requests(self) -> DataFrame:
         """Requests per day: the TOTAL rows of the expected-value pass, which
         counts every event, so the nightly run scans the events only once."""
@@ -144,7 +150,12 @@ class Nightly:
         return incidents.collapse_incidents(self.alerts())
 
     def timeline(self) -> DataFrame:
-        return self._stored("timeline", lambda: incidents.incident_timeline(self.incidents(), self.volume_alerts()))
+        return self._stored(
+            "timeline",
+            lambda: incidents.incident_timeline(self.incidents(), self.volume_alerts()),
+            *self._alert_settings(),
+            self.volume_z_min,
+        )
 
     def last_day(self) -> dt.date:
         """Last UTC day with events (one value from the small daily table)."""
