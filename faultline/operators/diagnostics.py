@@ -102,12 +102,12 @@ def driver_discovery(labelled: DataFrame, metric: str, dims: list[str] = FILL_DI
 
     A rate that depends on v shows spread whatever is held fixed; a rate that
     only seemed to depend on v (through its mix of f) goes flat once f is fixed.
-    'none' as fixed means no grouping.  One grouping-sets pass sums every
-    unordered pair of dimensions; each pair cell then serves both orders, and
+    'none' as fixed means no grouping.  Events are first summed per combination
+    of labels; one grouping-sets pass over those sums every unordered pair of dimensions; each pair cell then serves both orders, and
     the totals of an f value are window sums over its cells.
     """
     num, den = event_terms(metric)
-    src = labelled.select(*dims, num.alias("_n"), den.alias("_d"))
+    src = labelled.groupBy(*dims).agg(F.sum(num).alias("_n"), F.sum(den).alias("_d"))
     pairs = [(a, b) for i, a in enumerate(dims) for b in dims[i + 1:]]
     sets = [[a, b] for a, b in pairs] + [[v] for v in dims]
     grouped = src.groupingSets(sets, *dims).agg(F.grouping_id().alias("_gid"), F.sum("_n").alias("n"), F.sum("_d").alias("d"))
@@ -193,9 +193,9 @@ def unbooked_traffic(events: DataFrame, dims: Dimensions, price_book: DataFrame,
     """Per day, the traffic whose driver cell is missing from a book: what the
     expected-value tables silently leave out."""
     priced = with_country_driver(events.where(F.col("is_impression") == 1), dims, "driver")
-    p_miss = priced.join(F.broadcast(price_book.select(F.col("country").alias("driver"), "ad_format")), ["driver", "ad_format"], "left_anti")
+    p_miss = priced.join(price_book.select(F.col("country").alias("driver"), "ad_format"), ["driver", "ad_format"], "left_anti")
     tiered = with_tier_driver(events, dims, "driver")
-    f_miss = tiered.join(F.broadcast(fill_book.select(F.col("tier").alias("driver"), "ad_format")), ["driver", "ad_format"], "left_anti")
+    f_miss = tiered.join(fill_book.select(F.col("tier").alias("driver"), "ad_format"), ["driver", "ad_format"], "left_anti")
 
     def per_day(df: DataFrame, book: str) -> DataFrame:
         return df.groupBy(day_of("event_time").alias("day"), F.lit(book).alias("book"), "driver", "ad_format").agg(
@@ -212,22 +212,25 @@ def unmatched_ids_daily(events: DataFrame, dims: Dimensions) -> DataFrame:
     For advertisers only rows with a non-empty id (filled-looking) count, but
     every day with events still gets a row.
     """
-    parts = []
+    seen, ids = events.select("event_time", *[key for key, _ in DIMENSION_TABLES.values()]), []
     for table, (key, labels) in DIMENSION_TABLES.items():
-        hit = attach_labels(events.select("event_time", key), dims, table, [labels[0]], matched_col="_hit")
+        hit = f"_{table}_hit"
+        seen = attach_labels(seen, dims, table, [labels[0]], matched_col=hit).drop(labels[0])
         counted = F.lit(True) if table != "advertisers" else (F.col(key) != "")
-        miss = counted & ~F.col("_hit")
-        parts.append(
-            hit.groupBy(day_of("event_time").alias("day")).agg(
-                F.lit(table).alias("source"),
-                F.count(F.when(counted, 1)).alias("requests"),
-                F.count(F.when(miss, 1)).alias("unmatched_requests"),
-                F.countDistinct(F.when(miss, F.col(key))).alias("unmatched_ids"),
-            )
+        miss = counted & ~F.col(hit)
+        ids.append(
+            F.struct(F.lit(table).alias("source"), counted.alias("counted"), miss.alias("miss"), F.when(miss, F.col(key)).alias("id"))
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    # One narrow row per event and table; ids are kept only where they are missing.
+    out = (
+        seen.select(day_of("event_time").alias("day"), F.inline(F.array(*ids)))
+        .groupBy("day", "source")
+        .agg(
+            F.count(F.when(F.col("counted"), 1)).alias("requests"),
+            F.count(F.when(F.col("miss"), 1)).alias("unmatched_requests"),
+            F.countDistinct("id").alias("unmatched_ids"),
+        )
+    )
     return out.select(
         "day", "source", F.col("requests").cast("long"), F.col("unmatched_requests").cast("long"),
         F.col("unmatched_ids").cast("long"), ratio("unmatched_requests", "requests").alias("share"),

@@ -31,7 +31,7 @@ def onset_recovery(rollup_1h: DataFrame, episodes: DataFrame, context_hours: int
     )
     pad = F.expr(f"INTERVAL {context_hours} HOURS")
     hours = rollup_1h.join(
-        F.broadcast(ep),
+        ep,
         (rollup_1h["dimension"] == ep["dimension"])
         & (rollup_1h["value"] == ep["segment"])
         & (rollup_1h["hour"] >= ep["_from"] - pad)
