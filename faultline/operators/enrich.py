@@ -7,11 +7,11 @@ shares compared across a relabelling are read through today's labels instead
 (``label_events(..., current=True)``).  Mixing the two up manufactures incidents.
 
 The lookup is one left join per dimension table, on the id and the validity
-range.  Dimension tables are small and do not grow with traffic, so they are
-broadcast -- but only after their row count is checked against a bound; above
-it the join falls back to a shuffle join, where adaptive execution splits a
-hot id.  Either way each event matches at most one row: overlapping ranges are
-resolved first, the newer row winning, so the event count never changes.
+range.  Dimension tables are small and do not grow with traffic, so Spark
+broadcasts them by their size; a table above its threshold gets a shuffle join,
+where adaptive execution splits a hot id.  Either way each event matches at most
+one row: overlapping ranges are resolved first, the newer row winning, so the
+event count never changes.
 """
 
 from __future__ import annotations
@@ -24,9 +24,6 @@ from pyspark.sql.window import Window
 
 from faultline.schemas import DIMENSION_TABLES, UNFILLED, UNKNOWN
 
-# Largest dimension table, in rows, that is shipped whole to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def resolve_overlaps(snapshots: DataFrame, table: str) -> DataFrame:
     """Give each snapshot row a ``valid_until`` that ends where the next row of its id starts.
@@ -42,40 +39,30 @@ def resolve_overlaps(snapshots: DataFrame, table: str) -> DataFrame:
 
 @dataclass
 class Dimensions:
-    """The three dimension tables, overlap-resolved, with their broadcast decision."""
+    """The three dimension tables, overlap-resolved."""
 
     tables: dict[str, DataFrame]
-    broadcast_ok: dict[str, bool] = field(default_factory=dict)
     _sides: dict = field(default_factory=dict, repr=False)
 
     def lookup_side(self, table: str, labels: list[str], current: bool) -> DataFrame:
-        """The join side of one table: key, labels and validity under ``_<table>_`` names,
-        broadcast when the size check allowed it.  Built once per table and shape."""
+        """The join side of one table: key, labels and validity under ``_<table>_`` names.
+        Built once per table and shape."""
         cache_key = (table, tuple(labels), current)
         if cache_key not in self._sides:
             key = DIMENSION_TABLES[table][0]
             snap = self.current(table) if current else self.tables[table]
-            side = snap.select(
+            self._sides[cache_key] = snap.select(
                 F.col(key).alias(f"_{table}_key"),
                 *[F.col(c).alias(f"_{table}_{c}") for c in labels],
                 F.col("valid_from").alias(f"_{table}_from"),
                 F.col("valid_until").alias(f"_{table}_until"),
             )
-            self._sides[cache_key] = F.broadcast(side) if self.broadcast_ok.get(table, False) else side
         return self._sides[cache_key]
 
     @classmethod
-    def prepare(cls, raw: dict[str, DataFrame], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "Dimensions":
-        """Resolve overlaps and decide, from the row counts of all tables taken
-        in one small job, which tables may be broadcast."""
-        tables = {name: resolve_overlaps(df, name) for name, df in raw.items()}
-        tagged = [df.select(F.lit(name).alias("_table")) for name, df in raw.items()]
-        union = tagged[0]
-        for t in tagged[1:]:
-            union = union.unionByName(t)
-        counts = {r["_table"]: r["count"] for r in union.groupBy("_table").count().collect()}
-        ok = {name: counts.get(name, 0) <= max_broadcast_rows for name in raw}
-        return cls(tables, ok)
+    def prepare(cls, raw: dict[str, DataFrame]) -> "Dimensions":
+        """Resolve the overlaps of raw snapshots."""
+        return cls({name: resolve_overlaps(df, name) for name, df in raw.items()})
 
     def current(self, table: str) -> DataFrame:
         """Rows of today's snapshot: open-ended after overlap resolution."""
@@ -172,11 +159,10 @@ def label_events(
     return joined.select(*[F.col(c) for c in events.columns], *outs)
 
 
-def attach_book(events: DataFrame, book: DataFrame, keys: list[str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def attach_book(events: DataFrame, book: DataFrame, keys: list[str]) -> DataFrame:
     """Inner join of events to a book on its driver cell; events of a missing cell drop out.
 
-    A book has one row per driver cell (a few hundred), bounded by the product
-    of the driver cardinalities, so it is broadcast after a row-count check.
+    A book has one row per driver cell, a few hundred; read from its stored
+    table, Spark knows its size and broadcasts it.
     """
-    side = F.broadcast(book) if book.count() <= max_rows else book
-    return events.join(side, keys, "inner")
+    return events.join(book, keys, "inner")

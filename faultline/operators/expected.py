@@ -123,12 +123,11 @@ def expected_clicks_1d(events: DataFrame, dims: Dimensions, book: DataFrame) ->
     ).select("day", "dimension", "value", "impressions", "clicks", "clicks_expected")
 
 
-def expected_daily(events: DataFrame, dims: Dimensions, price: DataFrame, fill: DataFrame, max_book_rows: int = 2_000_000) -> DataFrame:
+def expected_daily(events: DataFrame, dims: Dimensions, price: DataFrame, fill: DataFrame) -> DataFrame:
     """Both expected-value tables from one labelled pass over the events.
 
     Every event is labelled once and looked up in both books (left joins; a
-    book has one row per driver cell and is broadcast after a row-count
-    check).  Conditional sums then give, per (day, dimension, value) for TOTAL
+    book has one row per driver cell).  Conditional sums then give, per (day, dimension, value) for TOTAL
     and the nine dimensions, the fill-side sums (rows whose tier x format cell
     is in the fill book) and the price-side sums (impression rows whose
     country x format cell is in the price book), plus ``rows``, every event of
@@ -139,10 +138,6 @@ def expected_daily(events: DataFrame, dims: Dimensions, price: DataFrame, fill:
     lab = attach_labels(lab, dims, "advertisers")
     pside = price.select(F.col("country").alias("_drv_country"), "ad_format", F.col("ecpm").alias("book_ecpm"), F.lit(True).alias("_pb"))
     fside = fill.select(F.col("tier").alias("_drv_tier"), "ad_format", "fill_rate", "render_rate", F.lit(True).alias("_fb"))
-    if price.count() <= max_book_rows:
-        pside = F.broadcast(pside)
-    if fill.count() <= max_book_rows:
-        fside = F.broadcast(fside)
     booked = lab.join(pside, ["_drv_country", "ad_format"], "left").join(fside, ["_drv_tier", "ad_format"], "left")
     src = booked.select(
         "event_time", *DIMENSIONS, "is_filled", "is_impression", "revenue", "fill_rate", "render_rate", "book_ecpm",

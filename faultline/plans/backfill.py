@@ -1,27 +1,20 @@
 """The stored hourly marginal rollup: streamed partials, backfills and reads.
 
-Layout: ``<path>/month=yyyyMM/source=<s>/``.  A stream writes each micro-batch's
-partial sums under its own source (``stream-<batch id>``) and a backfill writes
-``source=backfill``.  Both use dynamic partition overwrite, so replaying a
-micro-batch or rerunning a backfill replaces exactly what it wrote before.
-
-A backfill is rebuilt from every stored event of its months, so it replaces the
-partials that were there before it.  It lists them under ``<path>_covered``; on
-read those are left out, and all others, later ones included, are added up.
+Streams, backfills and other loads write partial sums to one store (see
+``faultline.sources.partials``).  A backfill is rebuilt from every stored event of
+its months, so it replaces the partials that were there before it; all others,
+later ones included, are added up on read.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultline.functions.metrics import month_of
 from faultline.operators.enrich import Dimensions, label_events
 from faultline.operators.rollups import merge_rollups, rollup_marginal_1h
 from faultline.schemas import EVENT_COLUMNS, MEASURES
-from faultline.session import cut_lineage
+from faultline.sources.partials import live_parts, read_partials, stored_parts, write_partials
 from faultline.sources.tables import read_event_store, write_partitions
 
 BACKFILL = "backfill"
@@ -36,39 +29,19 @@ ROLLUP_STORE_SCHEMA = T.StructType(
         T.StructField("impressions", T.LongType()),
         T.StructField("clicks", T.LongType()),
         T.StructField("revenue", T.DoubleType()),
-        T.StructField("month", T.StringType()),
-        T.StructField("source", T.StringType()),
     ]
 )
 
 
 def write_rollup_partials(rollup: DataFrame, path: str, source: str) -> None:
     """Store hourly marginal sums under ``source``, replacing that source's months."""
-    out = rollup.withColumn("month", month_of("hour")).withColumn("source", F.lit(source))
-    write_partitions(out, path, ["month", "source"], ["dimension", "value", "hour"])
+    write_partials(rollup, path, source, "hour")
 
 
 def read_rollup_store(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
     """The merged hourly marginal rollup, without the partials that a backfill replaced."""
-    raw = spark.read.schema(ROLLUP_STORE_SCHEMA).parquet(path)
-    if months is not None:
-        raw = raw.where(F.col("month").isin(list(months)))
-    try:
-        covered = spark.read.schema("source string, month string").parquet(f"{path}_covered")
-        raw = raw.join(covered, ["month", "source"], "left_anti")
-    except AnalysisException:  # no backfill yet
-        pass
-    return merge_rollups(raw, ["dimension", "value", "hour"])
-
-
-def stored_partials(spark: SparkSession, path: str, months: list[str]) -> DataFrame:
-    """month and source of the partials that are stored for ``months``."""
-    empty = spark.createDataFrame([], "month string, source string")
-    try:
-        raw = spark.read.schema(ROLLUP_STORE_SCHEMA).parquet(path)
-    except AnalysisException:
-        return empty
-    return raw.where(F.col("month").isin(months) & (F.col("source") != BACKFILL)).select("month", "source").distinct()
+    parts = [p for p in live_parts(spark, path) if months is None or p[0] in months]
+    return merge_rollups(read_partials(spark, path, ROLLUP_STORE_SCHEMA, parts), ["dimension", "value", "hour"])
 
 
 def stored_months(spark: SparkSession, events_path: str) -> list[str]:
@@ -90,7 +63,7 @@ def backfill_marginal(
     months = months if months is not None else stored_months(spark, events_path)
     events = read_event_store(spark, events_path, months).select(*EVENT_COLUMNS)
     rollup = rollup_marginal_1h(label_events(events, dims))
-    covered = cut_lineage(stored_partials(spark, rollup_path, months))
+    covered = [p for p in stored_parts(spark, rollup_path) if p[0] in months and p[1] != BACKFILL]
     write_rollup_partials(rollup, rollup_path, BACKFILL)
-    write_partitions(covered, f"{rollup_path}_covered", ["month"])
+    write_partitions(spark.createDataFrame(covered, "month string, source string"), f"{rollup_path}_covered", ["month"])
     return read_rollup_store(spark, rollup_path, months).select("dimension", "value", "hour", *MEASURES)

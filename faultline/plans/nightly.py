@@ -147,7 +147,7 @@ class Nightly:
         return detect.volume_alerts(self.daily_requests(), self.volume_z_min)
 
     def incidents(self) -> DataFrame:
-        return incidents.collapse_incidents(self.alerts())
+        return self._stored("incidents", lambda: incidents.collapse_incidents(self.alerts()), *self._alert_settings())
 
     def timeline(self) -> DataFrame:
         return self._stored(

@@ -2,7 +2,7 @@
 
 No watermark and no state store: every micro-batch's partial sums are written
 under their own batch id with dynamic partition overwrite, and readers add the
-partials up.  So a row that arrives hours late still counts in its own minute
+partials up; older ones are merged as they pile up.  So a row that arrives hours late still counts in its own minute
 or hour; a replayed micro-batch rewrites the same partition instead of adding
 twice; and a restart resumes from the query's checkpoint without loss.
 Dimension tables are static lookups, broadcast into each micro-batch.
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faultline.operators import detect, expected
-from faultline.operators.enrich import Dimensions, label_events
+from faultline.operators.enrich import Dimensions, attach_labels, label_events
 from faultline.operators.rollups import merge_rollups, rollup_marginal_1h, rollup_pair_1h, rollup_totals_1m, PAIR_MEASURES
-from faultline.plans.backfill import read_rollup_store, write_rollup_partials
 from faultline.schemas import EVENT_SCHEMA, MEASURES
+from faultline.sources.partials import FAN_IN, batch_source, merge_batches, read_partials, stored_parts, write_partials
 from faultline.sources.tables import normalize_events, write_partitions
 
 
@@ -51,52 +51,61 @@ def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
     return query
 
 
-def _batch_partials(path: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(build(batch).withColumn("batch_id", F.lit(int(batch_id))), path, ["batch_id"])
+def keep_sums(
+    stream: DataFrame,
+    store: str,
+    build: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    measures: list[str],
+    folder: str = "partials",
+    once: bool = True,
+    after: Callable[[DataFrame], None] | None = None,
+    fan_in: int = FAN_IN,
+) -> DataFrame:
+    """Keep the sums that ``build`` makes of its input current for a whole stream.
 
-    return handle
+    The last key is the time of a row.  Each micro-batch is read once: its sums
+    are stored, then handed to ``after`` if given.  Returns the merged sums.
+    """
+    spark, path = stream.sparkSession, posixpath.join(store, folder)
+    schema = build(spark.createDataFrame([], EVENT_SCHEMA)).schema
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_batches(spark, path, schema, keys, measures, keys[-1], batch_id, fan_in)
+        source = batch_source(batch_id, batch_id)
+        write_partials(build(batch), path, source, keys[-1])
+        if after:
+            after(read_partials(spark, path, schema, [p for p in stored_parts(spark, path) if p[1] == source]))
 
-def _read_partials(spark: SparkSession, path: str, sample: DataFrame) -> DataFrame:
-    """Stored partials with the schema of what was written (empty before any batch)."""
-    schema = sample.withColumn("batch_id", F.lit(0)).schema
-    return spark.read.schema(schema).parquet(path)
+    run_batches(stream, posixpath.join(store, "_checkpoint"), handle, once)
+    return merge_rollups(read_partials(spark, path, schema), keys, measures).select(*keys, *measures)
 
 
-def stream_totals_1m(stream: DataFrame, store: str, once: bool = True) -> DataFrame:
+def stream_totals_1m(stream: DataFrame, store: str, once: bool = True, fan_in: int = FAN_IN) -> DataFrame:
     """Per-minute totals maintained from the stream; partials merged on read."""
-    path = posixpath.join(store, "partials")
-    run_batches(stream, posixpath.join(store, "_checkpoint"), _batch_partials(path, rollup_totals_1m), once)
-    spark = stream.sparkSession
-    shape = rollup_totals_1m(spark.createDataFrame([], EVENT_SCHEMA))
-    return merge_rollups(_read_partials(spark, path, shape), ["minute"]).select("minute", *MEASURES)
+    return keep_sums(stream, store, rollup_totals_1m, ["minute"], MEASURES, once=once, fan_in=fan_in)
 
 
 def stream_marginal_1h(stream: DataFrame, dims: Dimensions, store: str, once: bool = True) -> DataFrame:
     """Hourly marginal rollup maintained from the stream, each row labelled on
     arrival with the snapshot valid at its event time.  Partials share the
     rollup store with backfills (see ``faultline.plans.backfill``)."""
-    path = posixpath.join(store, "rollup")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_rollup_partials(rollup_marginal_1h(label_events(batch, dims)), path, f"stream-{int(batch_id):010d}")
+    def build(batch: DataFrame) -> DataFrame:
+        return rollup_marginal_1h(label_events(batch, dims))
 
-    run_batches(stream, posixpath.join(store, "_checkpoint"), handle, once)
-    return read_rollup_store(stream.sparkSession, path).select("dimension", "value", "hour", *MEASURES)
+    return keep_sums(stream, store, build, ["dimension", "value", "hour"], MEASURES, "rollup", once)
 
 
-def stream_pair_1h(stream: DataFrame, dims: Dimensions, store: str, a: str = "os_version", b: str = "country", once: bool = True) -> DataFrame:
+def stream_pair_1h(
+    stream: DataFrame, dims: Dimensions, store: str, a: str = "os_version", b: str = "country", once: bool = True
+) -> DataFrame:
     """Hourly rollup of two crossed geo/device dimensions maintained from the stream."""
-    path = posixpath.join(store, "partials")
 
     def build(batch: DataFrame) -> DataFrame:
-        return rollup_pair_1h(label_events(batch, dims), a, b)
+        return rollup_pair_1h(attach_labels(batch, dims, "geo_devices", [a, b]), a, b)
 
-    run_batches(stream, posixpath.join(store, "_checkpoint"), _batch_partials(path, build), once)
-    spark = stream.sparkSession
-    shape = rollup_pair_1h(label_events(spark.createDataFrame([], EVENT_SCHEMA), dims), a, b)
-    return merge_rollups(_read_partials(spark, path, shape), [a, b, "hour"], PAIR_MEASURES).select(a, b, "hour", *PAIR_MEASURES)
+    return keep_sums(stream, store, build, [a, b, "hour"], PAIR_MEASURES, once=once)
 
 
 def stream_alerts(
@@ -110,37 +119,39 @@ def stream_alerts(
 ) -> DataFrame:
     """Fill, render and price alerts kept current while data lands.
 
-    Each micro-batch adds its expected-value partial sums (stored by day and
-    batch), then the days it touched are rescored from all their partials and
-    their alert partitions rewritten -- a day with no alert left gets an empty
-    marker so an alert that stopped holding disappears.  Other days are not
-    touched.  Books are static inputs.
+    Each micro-batch adds its expected-value partial sums, then the days it
+    touched are rescored from all their partials and their alert partitions
+    rewritten -- a day with no alert left gets an empty marker so an alert that
+    stopped holding disappears.  Other days are not touched.  Books are static
+    inputs.
     """
     spark = stream.sparkSession
-    rev_path = posixpath.join(store, "expected_revenue_1d")
-    fill_path = posixpath.join(store, "expected_fills_1d")
-    alert_path = posixpath.join(store, "alerts")
+    sums_path, alert_path = posixpath.join(store, "expected_1d"), posixpath.join(store, "alerts")
+    keys = ["dimension", "value", "day"]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rev = expected.expected_revenue_1d(batch, dims, price_book).withColumn("batch_id", F.lit(int(batch_id)))
-        fil = expected.expected_fills_1d(batch, dims, fill_book).withColumn("batch_id", F.lit(int(batch_id)))
-        write_partitions(rev, rev_path, ["day", "batch_id"])
-        write_partitions(fil, fill_path, ["day", "batch_id"])
-        touched = [r["day"] for r in batch.select(F.to_date("event_time").alias("day")).distinct().collect()]
+    def build(batch: DataFrame) -> DataFrame:
+        return expected.expected_daily(batch, dims, price_book, fill_book)
+
+    shape = build(spark.createDataFrame([], EVENT_SCHEMA))
+    measures = [c for c in shape.columns if c not in keys]
+
+    def alerts_of(daily: DataFrame) -> DataFrame:
+        revenue, fills = expected.split_expected(daily)
+        return detect.score_alerts(fills, revenue, **thresholds)
+
+    def rescore(batch_sums: DataFrame) -> None:
+        touched = [r["day"] for r in batch_sums.select("day").distinct().collect()]
         if not touched:
             return
-        days = F.col("day").isin(touched)
-        rev_all = merge_rollups(spark.read.schema(rev.schema).parquet(rev_path).where(days), ["day", "dimension", "value"], ["impressions", "revenue", "revenue_expected"])
-        fil_all = merge_rollups(
-            spark.read.schema(fil.schema).parquet(fill_path).where(days),
-            ["day", "dimension", "value"],
-            ["requests", "fills", "fills_expected", "impressions", "imps_expected", "revenue"],
-        )
-        alerts = detect.score_alerts(fil_all, rev_all, **thresholds)
+        days = read_partials(spark, sums_path, shape.schema).where(F.col("day").isin(touched))
+        alerts = alerts_of(merge_rollups(days, keys, measures))
         markers = spark.createDataFrame([(d,) for d in touched], "day date")
         for c in detect.ALERT_COLUMNS[1:]:
             markers = markers.withColumn(c, F.lit(None).cast(alerts.schema[c].dataType))
         write_partitions(alerts.unionByName(markers), alert_path, ["day"])
 
-    run_batches(stream, posixpath.join(store, "_checkpoint"), handle, once)
-    return spark.read.parquet(alert_path).where(F.col("metric").isNotNull()).select(*detect.ALERT_COLUMNS)
+    # The table exists before the first batch, so a stream without rows has no alerts.
+    none = alerts_of(shape)
+    write_partitions(none, alert_path, ["day"])
+    keep_sums(stream, store, build, keys, measures, "expected_1d", once, rescore)
+    return spark.read.schema(none.schema).parquet(alert_path).where(F.col("metric").isNotNull()).select(*detect.ALERT_COLUMNS)

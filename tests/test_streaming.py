@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from faultline.operators import detect, rollups
 from faultline.plans.inputs import Inputs
 from faultline.plans.nightly import Nightly
+from faultline.sources import partials
 from faultline.streaming import rollups as st
 
 from .conftest import data_dir
@@ -85,3 +86,32 @@ def test_stream_alerts_equal_batch_alerts(spark):
     j = out.join(batch.select(*key, F.col("z").alias("bz")), key, "full")
     assert j.where(F.col("z").isNull() | F.col("bz").isNull()).count() == 0
     assert j.where(F.abs(F.col("z") - F.col("bz")) > 0.011).count() == 0
+
+
+def test_old_batches_are_merged_without_changing_totals(spark):
+    """Seven micro-batches, merged two by two: batches 0-3 and 4-5 each become one part."""
+    folder = data_dir("sf0.001")
+    land = _landing(spark, folder, 7)
+    store = tempfile.mkdtemp(prefix="stream-")
+    stream = st.file_stream(spark, os.path.join(land, "part-*", "*.parquet"), 1)
+    out = st.stream_totals_1m(stream, store, fan_in=2)
+    batch = rollups.rollup_totals_1m(Inputs(spark, folder).events())
+    exact = ["minute", "requests", "fills", "impressions", "clicks", F.round("revenue", 9)]
+    assert _same(out.select(*exact), batch.select(*exact))
+    live = {source for _, source in partials.live_parts(spark, os.path.join(store, "partials"))}
+    wide = {partials.batch_source(*r) for r in ((0, 3), (4, 5), (6, 6))}
+    assert live <= wide and partials.batch_source(0, 3) in live
+
+
+def test_streams_without_rows_or_impressions(spark, tmp_path):
+    """Made-up input: first nothing, then one request that was not filled."""
+    folder = data_dir("sf0.001")
+    n = Nightly(Inputs(spark, folder), store=str(tmp_path / "nightly"))
+    events = n.events()
+    for i, rows in enumerate((events.limit(0), events.where("is_filled = 0 and is_impression = 0").limit(1))):
+        land = str(tmp_path / f"land{i}")
+        rows.coalesce(1).write.parquet(land)
+        stream = st.file_stream(spark, land)
+        assert st.stream_totals_1m(stream, str(tmp_path / f"totals{i}")).count() == i
+        alerts = st.stream_alerts(stream, n.inputs.dims(), n.price_book(), n.fill_book(), str(tmp_path / f"alerts{i}"))
+        assert alerts.columns == detect.ALERT_COLUMNS and alerts.count() == 0
