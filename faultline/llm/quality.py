@@ -95,8 +95,8 @@ class QualityModel:
 def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> QualityModel:
     """Train on four fifths of the rows; the last fifth calibrates the
     probability (a logistic curve through its scores)."""
-    if y.min(initial=1) == y.max(initial=0):
-        return QualityModel(np.zeros(2 * BUCKETS), 0.0, 0.0, 10.0 if y.min(initial=1) else -10.0)
+    if not len(y) or y.min() == y.max():
+        return QualityModel(np.zeros(2 * BUCKETS), 0.0, 0.0, 20.0 * y.mean() - 10.0 if len(y) else 0.0)
     held = np.arange(len(y)) % 5 == 4
     scale = 1.0 / (x[~held].std(axis=0) + 1e-3)
     w, b = logistic(x[~held] * scale, y[~held], penalty, steps)
@@ -167,7 +167,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, sample: int = 3_000, thresho
     words lie in five-word windows that it repeats.  The others are kept if
     the calibrated probability of good quality reaches ``threshold``.  Null
     texts have no words and fail.  Without labels of both kinds the
-    probability is that of the only kind.
+    probability is that of the only kind; without any label it is one half.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(*labelled_features(docs, labels, sample)))
 
