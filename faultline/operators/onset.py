@@ -66,9 +66,8 @@ def onset_recovery(rollup_1h: DataFrame, episodes: DataFrame, context_hours: int
         F.max(F.when(F.col("_broken"), F.struct("hour", "rate", "_next_hour", "_next"))).alias("_off"),
     )
     gap = F.abs(F.col("base_level") - F.col("incident_level"))
-    step = (F.abs(F.col("_on.rate") - F.col("incident_level")) <= gap / 2.0) & (
-        F.abs(F.col("_on._prev") - F.col("base_level")) <= gap / 2.0
-    )
+    # Half of the move within one hour is a step; a drift crosses the middle in small moves.
+    step = F.abs(F.col("_on.rate") - F.col("_on._prev")) >= gap / 2.0
     return agg.select(
         *key,
         "base_level",
