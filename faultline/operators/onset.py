@@ -4,10 +4,8 @@ For each rate or price episode, the segment's hourly rate is read from the
 marginal rollup around the episode.  The normal level is the median hour of
 the two days before it, the incident level the median hour inside it, and an
 hour is "broken" when it sits on the incident side of their midpoint.  Onset
-is the first broken hour, recovery the hour after the last one.  A step jumps
-from near the normal level to near the incident level within one hour; a drift
-takes longer.  These choices (two days of context, midpoint, half-gap
-tolerance) are this module's own.
+is the first broken hour, recovery the hour after the last one.  A step makes at
+least half of the move within the onset hour; a drift takes longer.
 """
 
 from __future__ import annotations
