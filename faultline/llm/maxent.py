@@ -1,4 +1,7 @@
-"""Language-model scores from a hashed maximum-entropy model."""
+"""Language-model scores from a maximum-entropy model and n-gram counts.
+
+The hashed model has a fixed size.  It smooths counts of whole-word histories,
+which are tables that grow with the text and are joined when scoring."""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.session import cut_lineage
@@ -18,13 +21,15 @@ from faultline.session import cut_lineage
 HEAD, SHAPES = 16, 16
 CLASSES = HEAD + SHAPES
 #: A history word is hashed to so many bits; a context is a pair of them.
-WORD_BITS = 8
+WORD_BITS = 9
 CONTEXTS = 1 << 2 * WORD_BITS
 #: Buckets of hashed pair features.
-PAIRS_LOG2 = 13
-#: Counts of one frequent word per slot are sent to all tasks (4 MB).
-SLOTS_LOG2 = 18
+PAIRS_LOG2 = 14
+#: Counts of one frequent word per slot are sent to all tasks (8 MB).
+SLOTS_LOG2 = 19
 ADDED = 0.1
+#: Imagined tokens that smooth the counts of a history.
+PRIOR_COUNT = 50.0
 END = np.uint64(1 << 60)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Small enough for the work arrays to stay in the processor's cache.
@@ -39,11 +44,10 @@ BLANK[[32, 9, 10, 11, 12, 13]] = True
 @dataclass
 class Tokens:
     """Words and ends of some texts: ``key`` is a 64-bit hash of the word with
-    its shape in the low bits, ``ending`` its last three bytes, ``doc`` the
-    text's number and ``place`` the token's place in it."""
+    its shape in the low bits, ``doc`` the text's number and ``place`` the
+    token's place in it."""
 
     key: np.ndarray
-    ending: np.ndarray
     doc: np.ndarray
     place: np.ndarray
 
@@ -67,7 +71,7 @@ def tokenise(texts: list[bytes]) -> Tokens:
 
     All words are hashed at once: a word's hash is the difference of two
     prefix sums, moved back to the word's start."""
-    data = LOWER[np.frombuffer(b"\n\n\n" + b"\n".join(texts) + b"\n", dtype=np.uint8)]
+    data = LOWER[np.frombuffer(b"\n\n" + b"\n".join(texts) + b"\n", dtype=np.uint8)]
     blank = BLANK[data]
     starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
     ends = np.flatnonzero(~blank[:-1] & blank[1:]) + 1
@@ -75,22 +79,20 @@ def tokenise(texts: list[bytes]) -> Tokens:
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     hashed = mix((sums[ends] - sums[starts]) * down[starts])
-    last, second, third = (data[ends - i].astype(np.uint64) for i in (1, 2, 3))
+    last, second = (data[ends - i].astype(np.uint64) for i in (1, 2))
     second = np.where(ends - starts > 1, second, 0)
-    third = np.where(ends - starts > 2, third, 0)
     shape = mix(last | second << np.uint64(8)) % np.uint64(SHAPES)
     key = (hashed & ~np.uint64(SHAPES - 1)) | shape
 
     # Each text's end comes after its words.
-    text_ends = np.cumsum([len(t) + 1 for t in texts]) + 3
+    text_ends = np.cumsum([len(t) + 1 for t in texts]) + 2
     doc = np.searchsorted(text_ends, starts, side="right")
     words = np.bincount(doc, minlength=len(texts))
     first = np.cumsum(words + 1) - words - 1
     at = np.arange(len(starts)) + doc
     n = len(starts) + len(texts)
-    out = Tokens(np.full(n, END), np.zeros(n, dtype=np.uint64), np.repeat(np.arange(len(texts)), words + 1), np.empty(0))
+    out = Tokens(np.full(n, END), np.repeat(np.arange(len(texts)), words + 1), np.empty(0))
     out.key[at] = key
-    out.ending[at] = last | second << np.uint64(8) | third << np.uint64(16)
     out.place = np.arange(n) - first[out.doc]
     return out
 
@@ -109,14 +111,24 @@ def chunks(batch: pa.RecordBatch, text: int) -> Iterator[tuple[int, list[bytes]]
         yield first, held
 
 
-def contexts(tokens: Tokens) -> np.ndarray:
-    """The two words before each token, hashed by their last three bytes."""
-    word = (mix(tokens.ending + np.uint64(1)) * MULTIPLIER >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    one, two = np.zeros_like(word), np.zeros_like(word)
-    one[1:], two[2:] = word[:-1], word[:-2]
+def histories(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the word before each token and of the one before that; 0 for none."""
+    one, two = np.zeros_like(tokens.key), np.zeros_like(tokens.key)
+    one[1:], two[2:] = tokens.key[:-1], tokens.key[:-2]
     one[tokens.place < 1] = 0
     two[tokens.place < 2] = 0
-    return one << WORD_BITS | two
+    return one, two
+
+
+def contexts(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Both history words, each hashed to a few bits."""
+    one, two = (mix(w) * MULTIPLIER >> np.uint64(64 - WORD_BITS) for w in (one, two))
+    return (one << np.uint64(WORD_BITS) | two).astype(np.int64)
+
+
+def gram_keys(one: np.ndarray, two: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of both history words and the class that follows."""
+    return mix((mix(one + np.uint64(1)) ^ two) * MULTIPLIER + classes.astype(np.uint64)).view(np.int64)
 
 
 def features(context: np.ndarray) -> np.ndarray:
@@ -218,7 +230,7 @@ def context_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """How often each class follows each context in all texts.
 
     The model sees a text only through these pairs, so their counts are all
-    that its gradient needs.  There are at most 2^21, numbered by ``cell``,
+    that its gradient needs.  ``cell`` numbers at most 2^23 pairs,
     however much text is read, so few tasks hold them all."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -227,7 +239,7 @@ def context_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             for _, group in chunks(batch, 0):
                 tokens = tokenise(group)
-                np.add.at(counts, contexts(tokens) * CLASSES + shared.value.classes(tokens.key), 1)
+                np.add.at(counts, contexts(*histories(tokens)) * CLASSES + shared.value.classes(tokens.key), 1)
         seen = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(seen), pa.array(counts[seen].astype(np.int64))], ["cell", "n"])
 
@@ -249,7 +261,7 @@ def gradient(cells: np.ndarray, n: np.ndarray, weights: np.ndarray, prior: np.nd
     return sums
 
 
-def train(counts: DataFrame, prior: np.ndarray, updates: int, rate: float = 0.6, prior_count: float = 50.0) -> np.ndarray:
+def train(counts: DataFrame, prior: np.ndarray, updates: int, rate: float = 0.6, prior_count: float = PRIOR_COUNT) -> np.ndarray:
     """Fit the class weights by distributed gradient updates.
 
     In each update, every task adds up the gradient of its contexts; the sums
@@ -277,39 +289,115 @@ def train(counts: DataFrame, prior: np.ndarray, updates: int, rate: float = 0.6,
     return weights
 
 
-SCORED = "doc_id {id}, held_out boolean, n_tokens long, n_known long, base double, gain double, rest array<long>, change array<double>"
+def gram_ratios(
+    vocabulary: Vocabulary, weights: np.ndarray, unseen: np.ndarray, context: np.ndarray, classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How much likelier each context makes a class, and an unseen word, which
+    may belong to any of the shape classes."""
+    distinct, at = np.unique(context, return_inverse=True)
+    ratio = class_probabilities(weights, vocabulary.prior, distinct) / vocabulary.prior
+    return ratio[at, classes], (ratio[:, HEAD:] @ unseen)[at]
 
 
-def context_gains(vocabulary: Vocabulary, weights: np.ndarray, unseen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What each context adds to the log score of a class, and of an unseen
-    word, which may belong to any of the shape classes."""
-    parts = []
-    for part in np.array_split(np.arange(CONTEXTS), 64):
-        ratio = class_probabilities(weights, vocabulary.prior, part) / vocabulary.prior
-        parts.append(np.log10(np.column_stack([ratio, ratio[:, HEAD:] @ unseen])).astype(np.float32))
-    gains = np.concatenate(parts)
-    return gains[:, :CLASSES].astype(np.float16).reshape(-1), gains[:, CLASSES].copy()
+GRAMS = "gram long, one long, two long, class int, n long, ratio double, rare double"
 
 
-def score_known(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, unseen: np.ndarray) -> DataFrame:
-    """Per row: sums over the words whose counts every task has, the gain of
-    the class model over the class shares, the keys of the other words, and
-    how the gain changes if they turn out to be unseen."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, *context_gains(vocabulary, weights, unseen)))
+def count_grams(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, unseen: np.ndarray) -> DataFrame:
+    """Every class after every two words in ``text``, with its count ``n``
+    outside of held-out rows and the ratios of the hashed model."""
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights, unseen))
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, gains, unseen_gains = shared.value
+        words = shared.value[0]
+
+        def summed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            gram, one, two, classes, trained = (np.concatenate(x) for x in zip(*held))
+            gram, first, at = np.unique(gram, return_index=True, return_inverse=True)
+            one, two, classes = one[first], two[first], classes[first]
+            n = np.bincount(at, trained, len(gram)).astype(np.int64)
+            columns = [gram, one.view(np.int64), two.view(np.int64), classes.astype(np.int32), n]
+            columns += gram_ratios(*shared.value, contexts(one, two), classes)
+            return pa.record_batch([pa.array(c) for c in columns], [c.split()[0] for c in GRAMS.split(", ")])
+
+        held, size = [], 0
+        for batch in batches:
+            held_out = batch.column(1).to_numpy(zero_copy_only=False)
+            for first, texts in chunks(batch, 0):
+                tokens = tokenise(texts)
+                one, two = histories(tokens)
+                classes = words.classes(tokens.key)
+                held.append((gram_keys(one, two, classes), one, two, classes, ~held_out[first + tokens.doc]))
+                size += len(one)
+                if size > 1_000_000:
+                    yield summed(held)
+                    held, size = [], 0
+        if held:
+            yield summed(held)
+
+    found = docs.select("text", "held_out").mapInArrow(task, GRAMS).repartition("one", "two")
+    return found.groupBy("one", "two", "class", "gram").agg(
+        F.sum("n").alias("n"), F.first("ratio").alias("ratio"), F.first("rare").alias("rare")
+    )
+
+
+def gram_gains(grams: DataFrame, vocabulary: Vocabulary, unseen: np.ndarray) -> DataFrame:
+    """gram, gain and rare: what its history adds to the log score of a class,
+    and of an unseen word.
+
+    The hashed model's distribution smooths the counts after the word before
+    last, theirs smooths those after the last word, and theirs those after both
+    words.  Each is a distribution over the classes."""
+    prior = F.array(*[F.lit(float(p)) for p in vocabulary.prior])
+    shares = F.array(*[F.lit(float(u)) for u in [0.0] * HEAD + list(unseen / vocabulary.prior[HEAD:])])
+
+    def seen(table: DataFrame, *history: str) -> DataFrame:
+        """Add the history's tokens, and both ratios' numerators."""
+        all_classes = Window.partitionBy(*history)
+        return table.withColumns(
+            {
+                "total": F.sum("n").over(all_classes),
+                "own": F.col("n") / F.get(prior, F.col("class")),
+                "new": F.sum(F.col("n") * F.get(shares, F.col("class"))).over(all_classes),
+            }
+        )
+
+    def smoothed(table: DataFrame) -> DataFrame:
+        def mean(count: str, before: str) -> Column:
+            return (F.col(count) + PRIOR_COUNT * F.col(before)) / (F.col("total") + PRIOR_COUNT)
+
+        return table.withColumns({"ratio": mean("own", "ratio"), "rare": mean("new", "rare")}).drop("total", "own", "new")
+
+    table = grams
+    for word in ("two", "one"):
+        # With a key of its own, the join can split the rows of a frequent word.
+        key = F.xxhash64(word, "class")
+        sums = seen(grams.groupBy(word, "class").agg(F.sum("n").alias("n")), word)
+        table = smoothed(table.withColumn("key", key).join(sums.select(key.alias("key"), "total", "own", "new"), "key")).drop("key")
+    table = smoothed(seen(table, "one", "two"))
+    return table.select("gram", F.log10("ratio").alias("gain"), F.log10("rare").alias("rare"))
+
+
+SCORED = "doc_id {id}, held_out boolean, n_tokens long, n_known long, base double, grams array<long>, rest array<long>, rest_grams array<long>"
+
+
+def score_known(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per row: sums over the words whose counts every task has, the grams of
+    all tokens, and the keys and grams of the other words."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
         for batch in batches:
             for first, texts in chunks(batch, 1):
                 tokens, n = tokenise(texts), len(texts)
-                context = contexts(tokens)
-                gain = gains[context * CLASSES + words.classes(tokens.key)].astype(np.float32)
+                grams = gram_keys(*histories(tokens), words.classes(tokens.key))
                 slot = (tokens.key >> np.uint64(4)) & np.uint64((1 << SLOTS_LOG2) - 1)
                 known = words.slot_keys[slot] == tokens.key
                 base = np.where(known, np.log10((words.slot_counts[slot] + ADDED) / words.total), 0.0)
-                rest = np.bincount(tokens.doc[~known], minlength=n)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(rest)]), pa.int32())
-                change = (unseen_gains[context] - gain)[~known].astype(float)
+                every, rest = (
+                    pa.array(np.concatenate([[0], np.cumsum(np.bincount(d, minlength=n))]), pa.int32())
+                    for d in (tokens.doc, tokens.doc[~known])
+                )
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(first, n),
@@ -317,9 +405,9 @@ def score_known(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, un
                         pa.array(np.bincount(tokens.doc, minlength=n)),
                         pa.array(np.bincount(tokens.doc[known], minlength=n)),
                         pa.array(np.bincount(tokens.doc, base, n)),
-                        pa.array(np.bincount(tokens.doc, gain, n)),
-                        pa.ListArray.from_arrays(offsets, pa.array(tokens.key[~known].view(np.int64))),
-                        pa.ListArray.from_arrays(offsets, pa.array(change)),
+                        pa.ListArray.from_arrays(every, pa.array(grams)),
+                        pa.ListArray.from_arrays(rest, pa.array(tokens.key[~known].view(np.int64))),
+                        pa.ListArray.from_arrays(rest, pa.array(grams[~known])),
                     ],
                     [c.split()[0] for c in SCORED.split(", ")],
                 )
@@ -334,8 +422,8 @@ def score_documents(docs: DataFrame, updates: int = 8, id_col: str = "doc_id", t
     A document is held out of training if the CRC-32 of its id is divisible by
     ten.  The base score is that of a unigram model with 0.1 added to each
     count.  The maximum-entropy model first predicts a token's class from the
-    words before it, by a softmax over the classes, and then the token within
-    its class, in proportion to the smoothed counts; the chance of an unseen
+    words before it, by a softmax over the classes that smooths the counts of
+    classes after the same words, and then the token within its class, in proportion to the smoothed counts; the chance of an unseen
     word is shared among the classes by their words seen once.  Both are
     distributions over the same vocabulary.
 
@@ -352,31 +440,31 @@ def score_documents(docs: DataFrame, updates: int = 8, id_col: str = "doc_id", t
     cells = cut_lineage(context_counts(training.select("text"), vocabulary).coalesce(4))
     weights = train(cells, vocabulary.prior, updates)
 
-    scored = cut_lineage(score_known(ready, vocabulary, weights, unseen).withColumn("row", F.monotonically_increasing_id()))
-    return add_rest(scored, counts, vocabulary.total, train_tokens)
-
-
-def add_rest(scored: DataFrame, counts: DataFrame, total: float, train_tokens: int) -> DataFrame:
-    """Join the counts of the words that tasks did not have and add all up."""
-    words = scored.select("row", F.explode(F.arrays_zip("rest", "change")).alias("w"))
-    rest = words.groupBy("row", F.col("w.rest").alias("key")).agg(F.count("*").alias("n"), F.sum("w.change").alias("change"))
-    new = F.col("c").isNull()
-    added = (
-        rest.join(counts, "key", "left")
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(new, 0).otherwise(F.col("n"))).alias("more_known"),
-            F.sum(F.col("n") * F.log10((F.coalesce("c", F.lit(0)) + ADDED) / total)).alias("more_base"),
-            F.sum(F.when(new, F.col("change")).otherwise(0.0)).alias("unseen"),
-        )
+    grams = count_grams(ready, vocabulary, weights, unseen)
+    gains = gram_gains(grams, vocabulary, unseen)
+    scored = cut_lineage(score_known(ready, vocabulary).withColumn("row", F.monotonically_increasing_id()))
+    return add_joined(scored, counts, gains, vocabulary.total, train_tokens)
+
+
+def add_joined(scored: DataFrame, counts: DataFrame, gains: DataFrame, total: float, train_tokens: int) -> DataFrame:
+    """Join the counts of the words that tasks did not have and the gains of
+    all grams, and add all up."""
+    words = scored.select("row", F.explode(F.arrays_zip("rest", "rest_grams")).alias("w"))
+    rest = words.select("row", F.col("w.rest").alias("key"), F.col("w.rest_grams").alias("gram")).join(counts, "key", "left")
+    more = rest.groupBy("row").agg(
+        F.count("c").alias("more_known"), F.sum(F.log10((F.coalesce("c", F.lit(0)) + ADDED) / total)).alias("more_base")
     )
+    every = scored.select("row", F.explode("grams").alias("gram"), F.lit(False).alias("new"))
+    new = rest.where("c is null").select("row", "gram", F.lit(True).alias("new"))
+    change = F.when(F.col("new"), F.col("rare") - F.col("gain")).otherwise(F.col("gain"))
+    gained = every.union(new).join(gains, "gram").groupBy("row").agg(F.sum(change).alias("gain"))
     base = F.col("base") + F.coalesce("more_base", F.lit(0.0))
-    return scored.join(added, "row", "left").select(
+    return scored.join(more, "row", "left").join(gained, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain") + F.coalesce("unseen", F.lit(0.0))).alias("score"),
+        (base + F.col("gain")).alias("score"),
     )
