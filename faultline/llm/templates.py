@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.session import cut_lineage
+
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^<>]*)>|<[!?][^>]*>", re.S)
 MARKS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACES = re.compile(r"[ \t-\r]+")
@@ -142,66 +144,68 @@ def main_slot(tokens: Iterable[tuple[tuple[str, ...], int]]) -> tuple[str, ...]
     return max((p for p in sizes if sizes[p] >= 0.9 * most), key=lambda p: (len(p), sizes[p], p))
 
 
-def main_text(source: str | None, slots: Iterable[str] | None) -> str:
-    """Text of the first of the host's slots that the page has; a page with
-    none of them is judged by its own layout."""
+def main_text(source: str | None, slot: str | None) -> str:
+    """Text inside the given layout element; without one, the page is judged
+    by its own layout."""
     page = read_page(source or "")
-    known = (tuple(s.split("\t")) for s in (slots if slots is not None else ()))
-    slot = next((s for s in known if s in page.tokens), None) or main_slot(slot_sizes(page).items()) or ()
-    return "\n".join(x.text for x in page.lines if not x.aside and x.path[: len(slot)] == slot)
+    path = tuple(slot.split("\t")) if slot else main_slot(slot_sizes(page).items()) or ()
+    return "\n".join(x.text for x in page.lines if not x.aside and x.path[: len(path)] == path)
+
+
+def layout_key(page: Page) -> str:
+    """Equal for pages with the same layout elements, each equally often."""
+    return xxhash.xxh64_hexdigest(repr(sorted(page.tokens.items())))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Deduce each host's template from ``host``, ``page`` and ``html``.
-
-    Tokens are layout elements; words never are, so a sentence that many pages
-    share stays text.  A token's occurrence vector (how often it occurs on
-    each page of the host) is summed up as a hash, so it can be added up by
-    parts and a host of any size is a few rows per task.  Tokens with equal
-    vectors form a class.  A class is valid if its tokens occur once on each of
-    its pages; nested by their paths, the valid classes are the template, and
-    the element that holds most of the remaining text is its article slot.
-    Returns host and slots, those of the most frequent class first.
+    """The article slot of each layout, from ``host`` and ``html``.
+
+    Words are never part of a layout, so a sentence that many pages share stays
+    text.  Pages with the same layout first choose a slot among the elements
+    that occur once on them, and article and main elements.  A layout's final
+    slot is the one of its elements that most of the host's pages with that
+    element chose: a wrapper around every page loses to the article inside it,
+    and one odd page changes nothing for the others.  Groups are as large as a
+    layout, however many pages a host has.  Returns host, layout and slot.
     """
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, str], list[int]] = {}
+        found: dict[tuple[str, str, str, bool], list[int]] = {}
         for batch in batches:
-            for host, key, source in zip(*(c.to_pylist() for c in batch.columns)):
+            for host, source in zip(*(c.to_pylist() for c in batch.columns)):
                 page = read_page(source or "")
-                sizes = slot_sizes(page)
+                sizes, layout = slot_sizes(page), layout_key(page)
                 for path, n in page.tokens.items():
-                    entry = found.setdefault((host, "\t".join(path)), [0, 0, 0, 0])
+                    entry = found.setdefault((host, layout, "\t".join(path), n == 1), [0, 0])
                     entry[0] += 1
-                    entry[1] += n > 1
-                    entry[2] = (entry[2] + xxhash.xxh64_intdigest(f"{key} {n}")) % (1 << 32)
-                    entry[3] += sizes[path]
+                    entry[1] += sizes[path]
             if len(found) > 50_000:
                 yield rows(found)
                 found.clear()
         yield rows(found)
 
-    def rows(found: dict[tuple[str, str], list[int]]) -> pa.RecordBatch:
+    def rows(found: dict[tuple[str, str, str, bool], list[int]]) -> pa.RecordBatch:
         columns = list(zip(*((*k, *v) for k, v in found.items()))) or [()] * 6
-        kinds = [pa.string(), pa.string(), *[pa.int64()] * 4]
-        return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "path", "n", "many", "vector", "size"])
-
-    sums = [F.sum(c).alias(c) for c in ("n", "many", "vector", "size")]
-    tokens = pages.mapInArrow(task, "host string, path string, n long, many long, vector long, size long")
-    vectors = tokens.groupBy("host", "path").agg(*sums).withColumn("vector", F.pmod("vector", F.lit(1 << 32)))
+        kinds = [*[pa.string()] * 3, pa.bool_(), *[pa.int64()] * 2]
+        return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "layout", "path", "once", "n", "size"])
 
     @F.pandas_udf("string")
     def slot(paths: pd.Series, sizes: pd.Series) -> pd.Series:
         best = [main_slot((tuple(p.split("\t")), s) for p, s in zip(*c)) for c in zip(paths, sizes)]
-        return pd.Series(["\t".join(b) if b else None for b in best])
-
-    valid = vectors.where("many = 0").groupBy("host", "n", "vector").agg(
-        F.collect_list("path").alias("paths"), F.collect_list("size").alias("sizes"), F.max("size").alias("size")
+        return pd.Series(["\t".join(b) if b else None for b in best], dtype=object)
+
+    tokens = pages.select("host", "html").mapInArrow(task, "host string, layout string, path string, once boolean, n long, size long")
+    sums = [F.sum(c).alias(c) for c in ("n", "size")]
+    elements = cut_lineage(tokens.groupBy("host", "layout", "path", "once").agg(*sums).where("size > 0"))
+    named = F.col("path").rlike(r"(?:^|\t)(?:article|main)(?: [^\t]*)?$")
+    valid = elements.where(F.col("once") | named).groupBy("host", "layout").agg(
+        F.collect_list("path").alias("paths"), F.collect_list("size").alias("sizes"), F.max("n").alias("n")
     )
-    slots = valid.where("size > 0").select("host", "n", slot("paths", "sizes").alias("slot"))
-    named = F.when(F.col("slot").rlike(r"(?:^|\t)(?:article|main)[^\t]*$"), 0).otherwise(1)
-    ranked = slots.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(named.alias("r"), (-F.col("n")).alias("m"), "slot"))).alias("s"))
-    return ranked.select("host", F.slice("s.slot", 1, 20).alias("slots"))
+    chosen = valid.select("host", slot("paths", "sizes").alias("path"), "n").groupBy("host", "path").agg(F.sum("n").alias("chosen"))
+    shares = elements.groupBy("host", "path").agg(F.sum("n").alias("all")).join(chosen, ["host", "path"])
+    rated = elements.join(shares.select("host", "path", (F.col("chosen") / F.col("all")).alias("share")), ["host", "path"])
+    order = F.struct(named.alias("named"), "share", F.size(F.split("path", "\t")).alias("depth"), "path")
+    return rated.groupBy("host", "layout").agg(F.max_by("path", order).alias("slot"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -210,13 +214,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Pages without a url form one host.  Null and empty pages have no text.
     """
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit(""))
-    keyed = pages.select(host.alias("host"), F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page"), "html")
-    templates = host_templates(keyed).withColumnRenamed("host", "_host")
+    templates = host_templates(pages.select(host.alias("host"), "html")).withColumnsRenamed({"host": "_host", "layout": "_layout"})
+
+    @F.pandas_udf("string")
+    def layout(sources: pd.Series) -> pd.Series:
+        return pd.Series([layout_key(read_page(s or "")) for s in sources], dtype=object)
 
     @F.pandas_udf("string")
     def text(sources: pd.Series, slots: pd.Series) -> pd.Series:
-        return pd.Series([main_text(s, known) for s, known in zip(sources, slots)], dtype=object)
+        return pd.Series([main_text(s, slot) for s, slot in zip(sources, slots)], dtype=object)
 
-    joined = pages.select("page_id", "url", "html", host.alias("host")).join(templates, F.col("host") == F.col("_host"), "left")
-    out = joined.select("page_id", "url", text("html", "slots").alias("text"))
+    keyed = pages.select("page_id", "url", "html", host.alias("host"), layout("html").alias("layout"))
+    same = (F.col("host") == F.col("_host")) & (F.col("layout") == F.col("_layout"))
+    out = keyed.join(templates, same, "left").select("page_id", "url", text("html", "slot").alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))
