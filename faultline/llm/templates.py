@@ -30,13 +30,16 @@ BLOCKS = CONTAINERS | frozenset(
 RAW = frozenset("script style textarea title iframe noscript template svg".split())
 #: Elements that are never part of an article.
 ASIDE = frozenset("aside button footer form head header label nav select".split())
-#: The same, told by a word of the class, id or role.
+#: The same, told by a word of the class, id or role, unless the element holds
+#: most of the page's text: wrappers are often named after what else they hold.
 ASIDE_MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus"
     r"|footer|header|login|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search"
     r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Elements that such words never mark.
+UNMARKED = frozenset("article body html main".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -47,6 +50,8 @@ class Line:
     path: tuple[str, ...]
     aside: bool
     text: str
+    #: Numbers of the elements around it that a word marks as no article.
+    marked: tuple[int, ...] = ()
 
 
 @dataclass
@@ -54,6 +59,7 @@ class Open:
     name: str
     token: str | None
     aside: bool
+    marked: int | None
 
 
 @dataclass
@@ -70,13 +76,17 @@ def read_page(source: str) -> Page:
     are ignored.  Character references are decoded and white space becomes
     one space."""
     page, stack, words, at = Page(), [], [], 0
+    seen: list[tuple[tuple[str, ...], tuple[int, ...]]] = []
+
+    def marks_around() -> tuple[int, ...]:
+        return tuple(o.marked for o in stack if o.marked is not None)
 
     def flush() -> None:
         text = SPACES.sub(" ", html.unescape("".join(words))).strip(" ")
         words.clear()
         if text:
             path = tuple(o.token for o in stack if o.token)
-            page.lines.append(Line(path, any(o.aside for o in stack), text))
+            page.lines.append(Line(path, any(o.aside for o in stack), text, marks_around()))
 
     while match := MARKUP.search(source, at):
         words.append(source[at : match.start()])
@@ -106,14 +116,24 @@ def read_page(source: str) -> Page:
             continue
         marks = " ".join(next(filter(None, m), "") for m in MARKS.findall(match[3]))
         hidden = re.search(r"display\s*:\s*none|(?:^|\s)hidden(?:\s|=|$)", match[3], re.I) is not None
-        aside = name in ASIDE or hidden or bool(marks and ASIDE_MARKS.search(marks))
+        marked = match.start() if name not in UNMARKED and marks and ASIDE_MARKS.search(marks) else None
         token = f"{name} {DIGITS.sub('#', marks)}".strip() if name in CONTAINERS else None
-        stack.append(Open(name, token, aside))
+        stack.append(Open(name, token, name in ASIDE or hidden, marked))
         if token and not any(o.aside for o in stack):
-            path = tuple(o.token for o in stack if o.token)
-            page.tokens[path] = page.tokens.get(path, 0) + 1
+            seen.append((tuple(o.token for o in stack if o.token), marks_around()))
     words.append(source[at:])
     flush()
+
+    held: dict[int, int] = {}
+    for line in page.lines:
+        for mark in () if line.aside else line.marked:
+            held[mark] = held.get(mark, 0) + len(line.text)
+    half = sum(len(line.text) for line in page.lines if not line.aside) / 2
+    for line in page.lines:
+        line.aside = line.aside or any(held.get(m, 0) <= half for m in line.marked)
+    for path, marked in seen:
+        if all(held.get(m, 0) > half for m in marked):
+            page.tokens[path] = page.tokens.get(path, 0) + 1
     return page
 
 
