@@ -1,7 +1,8 @@
 """The corpus jobs over whole tables, each ``job(spark, folder)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels``
-(doc_id, quality, toxic) and ``pages`` (page_id, url, html) as Parquet.
+(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``benchmark``
+(item_id, text) as Parquet.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import exact_dedup, hilbert, maxent, mixing, packing, perplexity, quality, simhash, templates
+from faultline.llm import (
+    exact_dedup, hilbert, maxent, mixing, packing, perplexity, quality, resampling, simhash, templates, toxicity,
+)
 from faultline.llm import token_counts as unigram
 from faultline.llm.common import read_table
 
@@ -83,3 +86,13 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under two language models."""
     return maxent.score_documents(read_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw 5% of the documents, by how much they look like the benchmark."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, as far as the labels tell."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -12,6 +12,7 @@ CLASHING = "digest run row copies copy size position shard slot kept perplexity
 DOCUMENT_JOBS = [
     queries.exact_copies, queries.perplexity_verdicts, queries.curve_shards, queries.language_scores,
     queries.near_copies, queries.token_counts, queries.quality_verdicts, queries.source_mix,
+    queries.benchmark_like_documents, queries.toxicity_scores,
 ]
 
 
@@ -31,6 +32,7 @@ def folder(request, spark, tmp_path_factory):
     tables = {
         "documents": (documents(), "doc_id long, text string, lang string, source string"),
         "labels": ([(i, i % 2, 0) for i in range(60)] + [(0, 0, 0), (None, 1, None), (5, None, 1)], "doc_id long, quality int, toxic int"),
+        "benchmark": ([(1, "the cat sat on a mat"), (1, "the cat sat on a mat"), (None, None)], "item_id long, text string"),
         "pages": ([(1, "http://a.example/1", page), (1, "http://a.example/1", page), (None, None, page), (2, "no address", None)], "page_id long, url string, html string"),
     }
     for name, (rows, schema) in tables.items():
