@@ -56,7 +56,8 @@ def rate_scores(
     """Unfiltered fill_rate and render_rate scores of every row with enough requests.
 
     fill_rate: p = fills_expected / requests, obs = fills / requests, n = requests,
-    impact = (fills - fills_expected) x revenue / fills.
+    impact = (fills - fills_expected) x impressions / fills x revenue / impressions,
+    NULL without impressions: nothing was earned that could price the gap.
     render_rate: p = imps_expected / fills_expected, obs = impressions / fills,
     n = fills, impact = (impressions - fills x p) x revenue / impressions.
     """
@@ -69,7 +70,9 @@ def rate_scores(
         ratio("fills_expected", "requests").alias("p"),
         ratio("fills", "requests").alias("obs"),
         F.col("requests").cast("double").alias("n"),
-        ((F.col("fills") - F.col("fills_expected")) * ratio("revenue", "fills")).alias("impact"),
+        ((F.col("fills") - F.col("fills_expected")) * ratio("impressions", "fills") * ratio("revenue", "impressions")).alias(
+            "impact"
+        ),
     )
     p_render = ratio("imps_expected", "fills_expected")
     render = base.select(

@@ -20,21 +20,34 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from faultline.schemas import DIMENSION_TABLES, UNFILLED, UNKNOWN
 
 
 def resolve_overlaps(snapshots: DataFrame, table: str) -> DataFrame:
-    """Give each snapshot row a ``valid_until`` that ends where the next row of its id starts.
+    """One row for each stretch of time in which an id's labels come from the same
+    snapshot row, from ``valid_from`` to before ``valid_until`` (NULL: open).
 
-    A row left open-ended beside a newer one, or a copied row, then matches no
-    instant the newer row covers.  ``least`` skips NULLs, so an open row stays
-    open only when nothing follows it.
+    Where several rows of an id hold, the one with the latest ``valid_from``
+    counts; an older row applies again once a newer one has ended.  An id has a
+    row per label delivery, so its few rows fit in one array, whatever the traffic.
     """
     key, labels = DIMENSION_TABLES[table]
-    nxt = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-    return snapshots.select(key, *labels, "valid_from", F.least(F.col("valid_to"), nxt).alias("valid_until"))
+    rows = snapshots.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.collect_set(F.struct("valid_from", "valid_to", *labels)).alias("_rows")
+    )
+    cuts = F.array_union(F.transform("_rows", lambda r: r["valid_from"]), F.transform("_rows", lambda r: r["valid_to"]))
+    spans = rows.withColumn("_cuts", F.array_sort(F.array_compact(cuts))).select(
+        key, "_rows", "_cuts", F.posexplode("_cuts").alias("_at", "valid_from")
+    )
+    holds = F.filter(
+        "_rows",
+        lambda r: (r["valid_from"] <= F.col("valid_from")) & (r["valid_to"].isNull() | (F.col("valid_from") < r["valid_to"])),
+    )
+    found = spans.select(
+        key, "valid_from", F.get("_cuts", F.col("_at") + 1).alias("valid_until"), F.array_max(holds).alias("_row")
+    ).where(F.col("_row").isNotNull())
+    return found.select(key, *[F.col(f"_row.{c}").alias(c) for c in labels], "valid_from", "valid_until")
 
 
 @dataclass

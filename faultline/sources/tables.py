@@ -8,6 +8,7 @@ stay untouched.
 
 from __future__ import annotations
 
+import functools
 import posixpath
 
 from pyspark.errors import AnalysisException
@@ -67,26 +68,36 @@ def overlapping_ranges(snapshots: DataFrame, key: str) -> DataFrame:
     )
 
 
-class OverlappingSnapshotsError(ValueError):
-    """A dimension id has two rows valid at the same instant."""
+class AmbiguousSnapshotsError(ValueError):
+    """A dimension id has two rows with the same start, so neither is the newer one."""
 
 
-def validate_snapshots(tables: dict[str, DataFrame], sample: int = 20) -> None:
-    """Fail with a report when any id has overlapping validity ranges.
+def validate_snapshots(tables: dict[str, DataFrame], sample: int = 5) -> None:
+    """Fail with a report when an id has two rows that start at the same time.
 
-    Only the first ``sample`` offending rows of each table reach the driver.
-    """
+    Only a count and the first ``sample`` of them per table reach the driver."""
     problems = []
     for name, df in tables.items():
         key = DIMENSION_TABLES[name][0]
-        bad = overlapping_ranges(df, key)
-        rows = bad.limit(sample).collect()
+        bad = df.groupBy(key, "valid_from").count().where("count > 1")
+        rows = bad.orderBy(key, "valid_from").limit(sample).collect()
         if rows:
-            problems.append(f"{name}: {bad.count()} overlapping rows, e.g. " + "; ".join(
-                f"{r[key]!r} from {r['valid_from']} to {r['valid_to']} overlaps next from {r['next_from']}" for r in rows[:5]
-            ))
+            listed = "; ".join(f"{r[key]!r} has {r['count']} rows from {r['valid_from']}" for r in rows)
+            problems.append(f"{name}: {bad.count()} ids and starts, e.g. {listed}")
     if problems:
-        raise OverlappingSnapshotsError("dimension snapshots overlap:\n" + "\n".join(problems))
+        raise AmbiguousSnapshotsError("dimension rows with the same start:\n" + "\n".join(problems))
+
+
+def overlap_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that still hold when a newer row of their id starts: source, id, their
+    range, and the start from which lookups take the newer row."""
+    parts = [
+        overlapping_ranges(df, DIMENSION_TABLES[name][0]).select(
+            F.lit(name).alias("source"), F.col(DIMENSION_TABLES[name][0]).alias("id"), "valid_from", "valid_to", "next_from"
+        )
+        for name, df in tables.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def snapshots_long(tables: dict[str, DataFrame]) -> DataFrame:
@@ -124,10 +135,12 @@ DIMENSION_STORE_SCHEMA = T.StructType(
 def store_dimensions(tables: dict[str, DataFrame], path: str) -> DataFrame:
     """Validate the snapshots, then replace the dimension store with them.
 
-    The store is written before any event load so lookups never see a
-    half-loaded label set.
+    Rows with overlapping ranges are stored as they are and reported in a table
+    beside the store, ``<path>_overlaps``.  The store is written before any event
+    load so lookups never see a half-loaded label set.
     """
     validate_snapshots(tables)
+    overlap_report(tables).write.mode("overwrite").parquet(f"{path}_overlaps")
     long = snapshots_long(tables)
     long.write.mode("overwrite").partitionBy("source").parquet(path)
     return read_dimension_store(long.sparkSession, path)

@@ -80,6 +80,14 @@ def test_zero_fills_give_null_not_error(spark):
     assert rows["fill_rate"]["impact"] is None
 
 
+def test_fills_without_impressions_have_no_price(spark):
+    """A total render outage: the gap in fills has no value that could be known."""
+    row = spark.createDataFrame([(dt.date(2026, 7, 1), "country", "DE", 10_000, 4_000, 8_000.0, 0, 7_000.0, 0.0)],
+                                "day date, dimension string, value string, requests long, fills long, fills_expected double, impressions long, imps_expected double, revenue double")
+    rows = {r["metric"]: r for r in detect.rate_scores(row).collect()}
+    assert rows["fill_rate"]["z"] < -8 and rows["fill_rate"]["impact"] is None and rows["render_rate"]["impact"] is None
+
+
 def test_volume_alert_vector(spark):
     days = [dt.date(2026, 6, 1) + dt.timedelta(i) for i in range(5)]  # Monday to Friday
     daily = spark.createDataFrame(list(zip(days, [98, 100, 102, 104, 50])), "day date, requests long")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.operators import rollups
-from faultline.operators.enrich import Dimensions, label_events
+from faultline.operators.enrich import Dimensions, label_events, resolve_overlaps
 from faultline.plans import jobs
 from faultline.plans.inputs import Inputs
 from faultline.schemas import DIMENSIONS, MEASURES
@@ -24,9 +24,25 @@ def test_labelling_keeps_every_event_on_odd_data(spark):
     assert inp.labelled().count() == spark.read.parquet(f"{ODD}/ad_events.parquet").count()
 
 
-def test_overlapping_snapshots_fail_the_dimension_load(spark):
-    with pytest.raises(tables.OverlappingSnapshotsError):
-        jobs.load_dimension_snapshots(spark, ODD)
+def test_overlapping_snapshots_are_stored_and_reported(spark, tmp_path):
+    jan, cut = dt.datetime(2026, 1, 1), dt.datetime(2026, 7, 6)
+    apps = _snap(spark, [("a", "x", "T1", jan, None), ("a", "y", "T1", cut, None), ("b", "x", "T2", jan, cut), ("b", "x", "T2", cut, None)])
+    stored = tables.store_dimensions({"apps": apps}, str(tmp_path / "dims"))
+    assert stored.count() == 8 and stored.where("id = 'a' and valid_to is null").count() == 4
+    assert [r["id"] for r in spark.read.parquet(str(tmp_path / "dims_overlaps")).collect()] == ["a"]
+    with pytest.raises(tables.AmbiguousSnapshotsError, match="'b' has 2 rows"):
+        tables.store_dimensions({"apps": apps.union(_snap(spark, [("b", "z", "T3", cut, jan)]))}, str(tmp_path / "bad"))
+    assert not (tmp_path / "bad").exists()
+
+
+def test_an_older_label_applies_again_after_a_newer_one_has_ended(spark):
+    def day(d):
+        return dt.datetime(2026, 7, d)
+
+    rows = [("a", "long", "T1", day(1), None), ("a", "short", "T2", day(5), day(8)), ("b", "gone", "T1", day(1), day(3)), ("b", "back", "T1", day(6), None)]
+    spans = resolve_overlaps(_snap(spark, rows), "apps").collect()
+    found = sorted((r.app_id, r.category, r.valid_from.day, r.valid_until and r.valid_until.day) for r in spans)
+    assert found == [("a", "long", 1, 5), ("a", "long", 8, None), ("a", "short", 5, 8), ("b", "back", 6, None), ("b", "gone", 1, 3)]
 
 
 def test_dimension_load_row_law(spark):

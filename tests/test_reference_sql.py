@@ -50,11 +50,8 @@ def test_model_gap_check_at_scaled_thresholds(spark):
 
 
 # The odd copy has NULL ids, repeated rows and keys, and label rows left open
-# beside newer ones; the dimension load rejects the latter by design.
-ODD_SKIP = {"load_dimension_snapshots"}
-
-
-@pytest.mark.parametrize("name", sorted(set(SQL) - LARGE - ODD_SKIP))
+# beside newer ones.
+@pytest.mark.parametrize("name", sorted(set(SQL) - LARGE))
 def test_job_matches_reference_sql_on_odd_rows(spark, name):
     import os
 
