@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from faultline.functions.metrics import is_weekday, month_of
 from faultline.operators import books as bk
 from faultline.operators import detect, diagnosis, diagnostics, expected, forecast, incidents, rca, rollups
-from faultline.operators.enrich import label_events
+from faultline.operators.causes import search_causes
+from faultline.operators.drivers import select_book_drivers as choose_drivers
+from faultline.operators.enrich import attach_labels, label_events
 from faultline.operators.evidence import evidence_table as build_evidence
 from faultline.operators.onset import onset_recovery as find_onsets
 from faultline.plans import drops
@@ -503,6 +505,21 @@ def drill_down(spark: SparkSession, data_dir: str, win: rca.Windows = FILL_WINDO
     return rca.drill_down(_inputs(spark, data_dir).labelled(), win, depth)
 
 
+def latest_windows(inp: Inputs, test_days: int = 2, base_days: int = 7) -> rca.Windows:
+    """The last dates with events against the dates before them."""
+    last = inp.events().agg(F.to_date(F.max("event_time"))).first()[0] or dt.date(1970, 1, 1)
+    test = last - dt.timedelta(days=test_days - 1)
+    dates = (test - dt.timedelta(days=base_days), test - dt.timedelta(days=1), test, last)
+    return rca.Windows(*[d.isoformat() for d in dates])
+
+
+def cause_search(spark: SparkSession, data_dir: str, metric: str = "ecpm", win: rca.Windows | None = None, k: int = 5) -> DataFrame:
+    """The label combinations, up to three dimensions deep, behind a metric's move
+    (default: of the last two dates against the week before)."""
+    inp = _inputs(spark, data_dir)
+    return search_causes(inp.labelled(), metric, win or latest_windows(inp), k)
+
+
 # ---------------------------------------------------------------- baseline diagnostics
 
 @detached
@@ -521,6 +538,13 @@ def driver_discovery(spark: SparkSession, data_dir: str, metric: str = "fill_rat
     return diagnostics.driver_discovery(label_events(train, inp.dims()), metric)
 
 
+def select_book_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which dimensions each rate book should be keyed on, by the error on left-out weeks."""
+    inp = _inputs(spark, data_dir)
+    train = bk.training_window(inp.events(), TRAIN_START, TRAIN_END)
+    return choose_drivers(attach_labels(attach_labels(train, inp.dims(), "apps"), inp.dims(), "geo_devices"))
+
+
 @detached
 def validate_book(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
