@@ -97,15 +97,23 @@ def fill_book_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def price_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> DataFrame:
-    """Pooled eCPM per country x ad format over the training weekdays (see
-    ``price_book_from_cells``)."""
-    return price_book_from_cells(training_cells(events, dims, start, end))
+    """The price book alone: only impressions are read, and only their country looked up."""
+    shown = with_country_driver(training_window(events, start, end).where(F.col("is_impression") == 1), dims)
+    return price_book_from_cells(
+        shown.groupBy("country", "ad_format").agg(F.sum("revenue").alias("imp_revenue"), F.count("*").alias("impressions"))
+    )
 
 
 def fill_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> DataFrame:
-    """Median daily fill and render rates per tier x ad format over the training
-    weekdays (see ``fill_book_from_cells``)."""
-    return fill_book_from_cells(training_cells(events, dims, start, end))
+    """The fill book alone: only the publisher tier is looked up."""
+    train = with_tier_driver(training_window(events, start, end), dims)
+    return fill_book_from_cells(
+        train.groupBy("tier", "ad_format", day_of("event_time").alias("day")).agg(
+            F.count("*").alias("requests"),
+            F.sum(F.col("is_filled").cast("long")).alias("fills"),
+            F.sum(F.col("is_impression").cast("long")).alias("impressions"),
+        )
+    )
 
 
 def ctr_book(events: DataFrame, dims: Dimensions, start: str, end: str) -> DataFrame:

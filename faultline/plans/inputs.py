@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from dataclasses import dataclass, field
 
@@ -22,24 +23,38 @@ class Inputs:
     data_dir: str
     _dims: Dimensions | None = field(default=None, repr=False)
     _events: DataFrame | None = field(default=None, repr=False)
-    _version: str | None = field(default=None, repr=False)
+    _versions: dict[tuple[str, ...], str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
 
-    def version(self) -> str:
-        """A value that changes whenever a file of the input tables does.
-
-        Only paths, sizes and modification times are read, not the files."""
-        if self._version is None:
-            total = None
-            for name in ("ad_events", *DIMENSION_TABLES):
-                listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                files = listed.load(table_path(self.data_dir, name)).select("path", "modificationTime", "length")
-                total = files if total is None else total.unionByName(files)
+    def _files(self, *names: str) -> DataFrame:
+        """Path, modification time and size of the tables' files; only listed, not read."""
+        parts = [
+            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(self.data_dir, name))
+            for name in names
+        ]
+        return functools.reduce(DataFrame.unionByName, [p.select("path", "modificationTime", "length") for p in parts])
+
+    def _version_of(self, *names: str) -> str:
+        """A value that changes whenever a file of these tables does."""
+        if names not in self._versions:
             mark = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
-            self._version = hashlib.sha1(str(total.agg(mark, F.count("*")).first()).encode()).hexdigest()[:12]
-        return self._version
+            found = self._files(*names).agg(mark, F.count("*")).first()
+            self._versions[names] = hashlib.sha1(str(found).encode()).hexdigest()[:12]
+        return self._versions[names]
+
+    def version(self) -> str:
+        return self._version_of("ad_events", *DIMENSION_TABLES)
+
+    def events_version(self) -> str:
+        return self._version_of("ad_events")
+
+    def labels_version(self) -> str:
+        return self._version_of(*DIMENSION_TABLES)
+
+    def event_files(self) -> DataFrame:
+        return self._files("ad_events")
 
     def events(self) -> DataFrame:
         if self._events is None:

@@ -26,8 +26,11 @@ from faultline.operators.enrich import attach_labels, label_events
 from faultline.operators.evidence import evidence_table as build_evidence
 from faultline.operators.onset import onset_recovery as find_onsets
 from faultline.plans import drops
+from faultline.plans.current import keep_current, mark_current
 from faultline.plans.inputs import Inputs
-from faultline.plans.nightly import SERIES_ORIGIN, SNAPSHOT_CUT, TRAIN_END, TRAIN_START, Nightly, input_store, run_store
+from faultline.plans.nightly import (
+    SERIES_ORIGIN, SNAPSHOT_CUT, TRAIN_END, TRAIN_START, Nightly, input_store, label_store, run_store,
+)
 from faultline.plans.partials import merge_partials_daily
 from faultline.schemas import ADVERTISER_DIMENSIONS, DIMENSIONS, EVENT_COLUMNS, MEASURES, TOTAL_DIMENSION
 from faultline.session import cut_lineage
@@ -117,31 +120,37 @@ def _window_months(*wins: rca.Windows) -> list[str]:
 
 
 def _marginal_path(inp: Inputs) -> str:
-    return posixpath.join(input_store(inp), "hourly_marginals")
+    return posixpath.join(label_store(inp), "hourly_marginals")
 
 
 def stored_marginal_1h(inp: Inputs, months: list[str] | None = None) -> DataFrame:
     """The drill-down layer: the stored hourly marginal rollup of this input
-    folder, built and stored on first use, read back pruned to ``months``.
+    folder, read back pruned to ``months``.
 
     Root-cause scans read this table -- a few hundred rows per hour -- instead
-    of the raw events.  ``rollup_marginal_1h`` rebuilds it and
-    ``ingest_drops`` keeps it current.
+    of the raw events.  It is built on first use; new event files then update
+    the days they touch.  ``ingest_drops`` writes to it too.
     """
     path = _marginal_path(inp)
-    if not stored_loads(inp.spark, path):
-        replace_range(build_marginal_1h(inp), path, 0, "hour")
+    keep_current(inp, path, lambda events: rollups.rollup_marginal_1h(label_events(events, inp.dims())), "hour")
     out = drops.read_rollup(inp.spark, path)
     if months is not None:
         out = out.where(F.col("month").isin(months))
     return out.select("dimension", "value", "hour", *MEASURES)
 
 
+def _holds_all_loads(inp: Inputs, path: str, n: int) -> None:
+    """Mark the rollup as current after a rebuild, unless later updates lie on top."""
+    if max(stored_loads(inp.spark, path)) < n:
+        mark_current(inp, path, n - 1)
+
+
 def rollup_marginal_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly marginal rollup of the nine dimensions, stored by month."""
     inp = _inputs(spark, data_dir)
     path = _marginal_path(inp)
     replace_range(build_marginal_1h(inp), path, 0, "hour")
+    _holds_all_loads(inp, path, 1)
     return drops.read_rollup(spark, path, [0]).select("dimension", "value", "hour", *MEASURES)
 
 
@@ -162,13 +171,15 @@ def ingest_drops(spark: SparkSession, data_dir: str, deliveries: tuple[drops.Dro
         drops.take_drop(drop.rows(inp.events()), inp.dims(), root, path, number, drop)
         held = merge_partials_daily(drops.read_rollup(spark, path, range(1, number + 1)))
         seen.append(held.select(F.lit(number).alias("drop_no"), "*"))
+    if deliveries[0].since is None and deliveries[-1].until is None:
+        _holds_all_loads(inp, path, len(deliveries) + 1)
     return functools.reduce(DataFrame.unionByName, seen)
 
 
 def rollup_os_country_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly OS version x country rollup, stored by month."""
     inp = _inputs(spark, data_dir)
-    lab = label_events(inp.events().select(*EVENT_COLUMNS), inp.dims())
+    lab = attach_labels(inp.events(), inp.dims(), "geo_devices", ["os_version", "country"])
     path = posixpath.join(input_store(inp), "rollup_os_country_1h")
     out = _store_by_month(rollups.rollup_pair_1h(lab, "os_version", "country"), path, "hour", ["os_version", "country", "hour"])
     return out.select("os_version", "country", "hour", *rollups.PAIR_MEASURES)
@@ -199,10 +210,13 @@ def hourly_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_restated_1h(inp: Inputs, before: dt.datetime = SNAPSHOT_CUT) -> DataFrame:
     """Hourly marginals of events before ``before`` under today's labels, built on first use."""
-    path = posixpath.join(input_store(inp), "hourly_marginals_restated", f"{before:%Y%m%dT%H%M%S}")
-    if not stored_loads(inp.spark, path):
-        old = inp.events().where(F.col("event_time") < F.lit(before))
-        replace_range(rollups.rollup_marginal_1h(label_events(old, inp.dims(), current=True)), path, 0, "hour")
+    path = posixpath.join(label_store(inp), "hourly_marginals_restated", f"{before:%Y%m%dT%H%M%S}")
+
+    def build(events: DataFrame) -> DataFrame:
+        old = events.where(F.col("event_time") < F.lit(before))
+        return rollups.rollup_marginal_1h(label_events(old, inp.dims(), current=True))
+
+    keep_current(inp, path, build, "hour")
     return drops.read_rollup(inp.spark, path).select("dimension", "value", "hour", *MEASURES)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators import books as bk
 from faultline.operators import detect, expected, incidents
+from faultline.plans.current import keep_current, read_current
 from faultline.plans.inputs import Inputs
 from faultline.session import store_path
 from faultline.sources.tables import is_complete, read_table, refresh_table
@@ -46,6 +47,13 @@ def input_store(inputs: Inputs) -> str:
     return posixpath.join(run_store(inputs, "store"), inputs.version())
 
 
+def label_store(inputs: Inputs) -> str:
+    """Store folder of tables that follow the event files by themselves.
+
+    It changes only with the label tables."""
+    return posixpath.join(run_store(inputs, "store"), "labels", inputs.labels_version())
+
+
 @dataclass
 class Nightly:
     """Books, expected values, alerts and incidents of one input folder.
@@ -83,15 +91,29 @@ class Nightly:
             self._memo[name] = read_table(self.spark, path)
         return self._memo[name]
 
+    def _kept(self, name: str, build, *settings: str) -> DataFrame:
+        """Daily sums of events that are updated, not rebuilt, as event files arrive."""
+        if name not in self._memo:
+            path = posixpath.join(label_store(self.inputs), name, "-".join((self.train_start, self.train_end, *settings)))
+            keep_current(self.inputs, path, build, "day")
+            self._memo[name] = read_current(self.spark, path, "day")
+        return self._memo[name]
+
     def events(self) -> DataFrame:
         return self.inputs.events()
 
     def training_cells(self) -> DataFrame:
         """The training window summed per day and driver cell; both books read it."""
-        return self._stored(
-            "training_cells", lambda: bk.training_cells(self.events(), self.inputs.dims(), self.train_start, self.train_end)
+        return self._kept(
+            "training_cells", lambda events: bk.training_cells(events, self.inputs.dims(), self.train_start, self.train_end)
         )
 
+    def books_mark(self) -> str:
+        """A value that changes with the books: expected sums rest on them."""
+        books = (self.price_book(), self.fill_book())
+        found = [b.agg(F.sum(F.xxhash64(*b.columns).cast("decimal(38,0)"))).first()[0] for b in books]
+        return hashlib.sha1(str(found).encode()).hexdigest()[:12]
+
     def price_book(self) -> DataFrame:
         return self._stored("price_book", lambda: bk.price_book_from_cells(self.training_cells()))
 
@@ -100,9 +122,10 @@ class Nightly:
 
     def expected(self) -> DataFrame:
         """Fill-side and price-side expected sums from one pass over the events."""
-        return self._stored(
+        return self._kept(
             "expected_daily",
-            lambda: expected.expected_daily(self.events(), self.inputs.dims(), self.price_book(), self.fill_book()),
+            lambda events: expected.expected_daily(events, self.inputs.dims(), self.price_book(), self.fill_book()),
+            self.books_mark(),
         )
 
     def expected_revenue(self) -> DataFrame:

@@ -36,9 +36,9 @@ def normalize_events(events: DataFrame) -> DataFrame:
     )
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
+def read_events(spark: SparkSession, *paths: str) -> DataFrame:
     """Raw ad requests from Parquet with the declared schema, nothing inferred."""
-    return normalize_events(spark.read.schema(EVENT_SCHEMA).parquet(path))
+    return normalize_events(spark.read.schema(EVENT_SCHEMA).parquet(*paths))
 
 
 def read_snapshots(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultline.operators import rca
 from faultline.operators.books import in_window
 from faultline.plans import backfill, jobs
+from faultline.plans.current import keep_current, read_current
 from faultline.plans.inputs import Inputs
 from faultline.sources import tables
 
@@ -41,6 +42,37 @@ def test_rollup_follows_added_events(spark, tmp_path):
     assert requests(jobs.stored_marginal_1h(Inputs(spark, folder))) == 2 * before
 
 
+def test_a_new_file_updates_only_the_days_it_touches(spark, tmp_path):
+    """Events delivered as two files; the second one is late for 3 June and has 1-2 July."""
+    folder, store = copied_input(tmp_path), str(tmp_path / "store")
+    events, parts = tables.read_events(spark, f"{data_dir('sf0.001')}/ad_events.parquet"), str(tmp_path / "parts")
+    late = F.to_date("event_time").isin([dt.date(2026, 6, 3), dt.date(2026, 7, 1), dt.date(2026, 7, 2)]) & F.col("app_id").endswith("1")
+    events.where(~late).coalesce(1).write.parquet(parts)
+    shutil.move(f"{folder}/ad_events.parquet", str(tmp_path / "old"))
+    shutil.copytree(parts, f"{folder}/ad_events.parquet")
+    read = []
+
+    def build(touched):
+        read.append(sorted(r[0].isoformat() for r in touched.select(F.to_date("event_time")).distinct().collect()))
+        return touched.groupBy(F.to_date("event_time").alias("day")).count()
+
+    def stored():
+        keep_current(Inputs(spark, folder), store, build, "day")
+        return sorted(map(tuple, read_current(spark, store, "day").collect()))
+
+    def wanted(rows):
+        return sorted(map(tuple, rows.groupBy(F.to_date("event_time")).count().collect()))
+
+    assert stored() == stored() == wanted(events.where(~late)) and len(read) == 1
+    events.where(late).coalesce(1).write.mode("append").parquet(f"{folder}/ad_events.parquet")
+    assert stored() == wanted(events)
+    assert read[1:] == [["2026-06-03"], ["2026-07-01", "2026-07-02"]]
+    # A file that is gone takes its events with it.
+    name = next(f for f in os.listdir(f"{folder}/ad_events.parquet") if f.endswith(".parquet") and f not in os.listdir(parts))
+    shutil.move(f"{folder}/ad_events.parquet/{name}", str(tmp_path / "gone.parquet"))
+    assert stored() == wanted(events.where(~late)) and len(read) == 4
+
+
 def test_corrected_batch_replaces_months_it_no_longer_has(spark, tmp_path):
     events = tables.read_events(spark, f"{data_dir('sf0.001')}/ad_events.parquet")
     july = events.where(F.col("event_time") >= F.lit(dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)))
