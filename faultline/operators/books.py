@@ -26,15 +26,18 @@ def _as_date(d: str | dt.date) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
 
 
+def day_start(day: str | dt.date, days_later: int = 0) -> dt.datetime:
+    """Midnight UTC of a date."""
+    return dt.datetime.combine(_as_date(day) + dt.timedelta(days=days_later), dt.time(), dt.timezone.utc)
+
+
 def in_window(start: str | dt.date, end: str | dt.date, time_col: str = "event_time") -> Column:
     """Events on UTC dates start..end inclusive.
 
     Written as a timestamp range so the predicate reaches the Parquet scan.
     """
-    lo = dt.datetime.combine(_as_date(start), dt.time(), dt.timezone.utc)
-    hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     t = F.col(time_col)
-    return (t >= F.lit(lo)) & (t < F.lit(hi))
+    return (t >= F.lit(day_start(start))) & (t < F.lit(day_start(end, 1)))
 
 
 def training_window(events: DataFrame, start: str | dt.date, end: str | dt.date, weekdays_only: bool = True) -> DataFrame:

@@ -112,7 +112,7 @@ def rollup_pair_sums(rollup_1h: DataFrame, metric: str, win: Windows, dims: list
     return tagged.groupBy("dimension", "value").agg(*[a.alias(k) for k, a in _pair_aggs(num, den).items()])
 
 
-def _with_rates(pairs: DataFrame, group: list[str]) -> DataFrame:
+def compare_rates(pairs: DataFrame, group: list[str]) -> DataFrame:
     """Keep values with a denominator in both windows and add r0, r1, d = r1 - r0,
     shares w0, w1 and the group's pooled rates tot_r0, tot_r1 and change tot_d."""
     kept = pairs.where((F.col("d0") > 0) & (F.col("d1") > 0))
@@ -130,7 +130,7 @@ def _with_rates(pairs: DataFrame, group: list[str]) -> DataFrame:
 
 def scan_pairs(pairs: DataFrame) -> DataFrame:
     """Dimension ranking from per-segment window sums (see ``rca_scan``)."""
-    rated = _with_rates(pairs, ["dimension"])
+    rated = compare_rates(pairs, ["dimension"])
     agg = rated.groupBy("dimension").agg(
         F.count(F.lit(1)).alias("segments"),
         F.first("tot_r0").alias("_R0"),
@@ -173,7 +173,7 @@ def _pct_text(x: Column, signed: bool) -> Column:
 
 def seg_pairs(pairs: DataFrame) -> DataFrame:
     """Rate and mix split from one dimension's per-segment window sums."""
-    rated = _with_rates(pairs, [])
+    rated = compare_rates(pairs, [])
     rate_eff = (F.col("w0") + F.col("w1")) / 2.0 * F.col("d")
     mix_eff = (F.col("r0") + F.col("r1")) / 2.0 * (F.col("w1") - F.col("w0"))
     out = rated.select(
@@ -267,7 +267,7 @@ def rca_cross(labelled: DataFrame, a: str, b: str, metric: str, win: Windows) ->
     pairs = tagged.groupBy(F.col(a).cast("string").alias("a_value"), F.col(b).cast("string").alias("b_value")).agg(
         *[x.alias(k) for k, x in _pair_aggs(num, den).items()]
     )
-    rated = _with_rates(pairs, [])
+    rated = compare_rates(pairs, [])
     return rated.select(
         "a_value",
         "b_value",

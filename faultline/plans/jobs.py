@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import hashlib
 import posixpath
 from collections.abc import Callable
 
@@ -21,13 +22,16 @@ from faultline.functions.metrics import is_weekday, month_of
 from faultline.operators import books as bk
 from faultline.operators import detect, diagnosis, diagnostics, expected, forecast, incidents, rca, rollups
 from faultline.operators.causes import search_causes
+from faultline.operators.daily import diagnose_days
 from faultline.operators.drivers import select_book_drivers as choose_drivers
-from faultline.operators.enrich import attach_labels, label_events
+from faultline.operators.enrich import Dimensions, attach_labels, label_events
 from faultline.operators.evidence import evidence_table as build_evidence
 from faultline.operators.onset import onset_recovery as find_onsets
 from faultline.plans import drops
 from faultline.plans.current import keep_current, mark_current
 from faultline.plans.inputs import Inputs
+from faultline.plans.late_labels import apply_labels
+from faultline.plans.lifecycle import AlertLedger
 from faultline.plans.nightly import (
     SERIES_ORIGIN, SNAPSHOT_CUT, TRAIN_END, TRAIN_START, Nightly, input_store, label_store, run_store,
 )
@@ -226,6 +230,21 @@ def restate_history(spark: SparkSession, data_dir: str, before: dt.datetime = SN
     return stored_restated_1h(_inputs(spark, data_dir), before)
 
 
+def apply_late_labels(spark: SparkSession, data_dir: str, late_from: dt.datetime = SNAPSHOT_CUT) -> DataFrame:
+    """Correct the hourly rollup when the label rows valid from ``late_from`` on arrive
+    after their events, and report which traffic changed segment."""
+    inp = _inputs(spark, data_dir)
+    raw = inp.raw_dimensions()
+    known = Dimensions.prepare({name: rows.where(F.col("valid_from") < F.lit(late_from)) for name, rows in raw.items()})
+    starts = [rows.where(F.col("valid_from") >= F.lit(late_from)).agg(F.min("valid_from")).first()[0] for rows in raw.values()]
+    root = posixpath.join(input_store(inp), "late_labels", f"{late_from:%Y%m%dT%H%M%S}")
+    report = posixpath.join(root, "report")
+    if not tables.is_complete(spark, report):
+        since = min((s.astimezone(dt.timezone.utc) for s in starts if s), default=None)
+        tables.refresh_table(apply_labels(inp.events(), known, inp.dims(), since, posixpath.join(root, "rollup")), report)
+    return tables.read_table(spark, report)
+
+
 # ---------------------------------------------------------------- books and expected values
 
 def price_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,6 +363,31 @@ def diagnose_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, posixpath.join(root, "diagnosis"))
 
 
+def daily_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day: its revenue against normal, the factor that moved it, and the
+    segment behind that.  A rerun replaces the stored diagnoses."""
+    inp = _inputs(spark, data_dir)
+    path = posixpath.join(run_store(inp, "published"), "daily_diagnosis")
+    tables.refresh_table(diagnose_days(cut_lineage(rollups.daily_from_hourly(stored_marginal_1h(inp)))), path)
+    return tables.read_table(spark, path)
+
+
+#: Deliveries of the sample traffic that cut days in half.
+HALF_DAY_DROPS = (
+    drops.Drop(until=SNAPSHOT_CUT + dt.timedelta(days=2, hours=12)),
+    drops.Drop(SNAPSHOT_CUT + dt.timedelta(days=2, hours=12), SNAPSHOT_CUT + dt.timedelta(days=3, hours=12)),
+    drops.Drop(SNAPSHOT_CUT + dt.timedelta(days=3, hours=12), SNAPSHOT_CUT + dt.timedelta(days=4, hours=12)),
+    drops.Drop(SNAPSHOT_CUT + dt.timedelta(days=4, hours=12)),
+)
+
+
+def alert_lifecycle(spark: SparkSession, data_dir: str, deliveries: tuple[drops.Drop, ...] = HALF_DAY_DROPS) -> DataFrame:
+    """One message whenever an alert opens, changes or is withdrawn as deliveries arrive."""
+    inp = _inputs(spark, data_dir)
+    ranges = hashlib.sha1(repr(deliveries).encode()).hexdigest()[:12]
+    return AlertLedger(inp, deliveries, posixpath.join(input_store(inp), "lifecycle", ranges)).run()
+
+
 @detached
 def onset_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
