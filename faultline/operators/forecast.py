@@ -30,6 +30,44 @@ SERIES_KEY = ["dim_name", "dim_value", "metric"]
 _Z = {0.9: 1.6449, 0.95: 1.96, 0.99: 2.5758, 0.999: 3.2905}
 
 
+#: Segments that keep their rate when ids are relabelled: the rate belongs to the label.
+LABEL_RATES = {"fill_rate": ["publisher_tier"], "render_rate": ["publisher_tier"], "price": ["country", "region"]}
+
+
+def comparable_history(restated: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Past daily measures as today's labels would have shown them.
+
+    Traffic belongs to an id and keeps its size under a new label, so requests
+    come from ``restated``, history under today's labels.  Some rates belong to
+    the label instead: an app moved to another tier fills like that tier, a device
+    moved to another country is paid like that country.  For the dimensions in
+    ``LABEL_RATES`` they come from ``as_of``, history under the labels of its
+    time.  Fills, impressions and revenue follow from the two, so a relabelling
+    alone moves no series.
+    """
+    key = ["day", "dim_name", "dim_value"]
+
+    def rates(daily: DataFrame, prefix: str) -> DataFrame:
+        pairs = {"fill_rate": ("fills", "requests"), "render_rate": ("impressions", "fills"), "price": ("revenue", "impressions")}
+        return daily.select(*key, *[ratio(*pair).alias(prefix + name) for name, pair in pairs.items()])
+
+    both = restated.join(rates(restated, "now_"), key).join(rates(as_of, "then_"), key, "left")
+
+    def rate(name: str) -> Column:
+        now = F.col(f"now_{name}")
+        return F.when(F.col("dim_name").isin(LABEL_RATES[name]), F.coalesce(f"then_{name}", now)).otherwise(now)
+
+    fills = F.coalesce(F.col("requests") * rate("fill_rate"), F.lit(0.0))
+    shown = F.coalesce(F.col("fills") * rate("render_rate"), F.lit(0.0))
+    clicks = F.coalesce(shown * ratio("clicks", "impressions"), F.lit(0.0))
+    return (
+        both.withColumn("fills", fills)
+        .withColumns({"impressions": shown, "clicks": clicks})
+        .withColumn("revenue", F.coalesce(F.col("impressions") * rate("price"), F.lit(0.0)))
+        .select(*restated.columns)
+    )
+
+
 def build_series(metrics_daily: DataFrame) -> DataFrame:
     """One row per (day, segment, metric) with y the metric's value; NULL ratios
     are left out and missing days are not filled."""

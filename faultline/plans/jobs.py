@@ -630,11 +630,13 @@ def _series(inp: Inputs) -> DataFrame:
     return forecast.build_series(rollups.with_rates(rollups.daily_from_hourly(stored_marginal_1h(inp))))
 
 
-def _restated_daily(inp: Inputs) -> DataFrame:
-    """Daily marginals with today's labels throughout, so that relabelling
-    moves no traffic between the segments of a forecast."""
-    recent = stored_marginal_1h(inp).where(F.col("hour") >= F.lit(SNAPSHOT_CUT))
-    return rollups.daily_from_hourly(stored_restated_1h(inp).unionByName(recent))
+def _comparable_daily(inp: Inputs) -> DataFrame:
+    """Daily marginals in which relabelling moves neither traffic nor rates."""
+    cut, as_of = F.lit(SNAPSHOT_CUT), stored_marginal_1h(inp)
+    past = forecast.comparable_history(
+        rollups.daily_from_hourly(stored_restated_1h(inp)), rollups.daily_from_hourly(as_of.where(F.col("hour") < cut))
+    )
+    return past.unionByName(rollups.daily_from_hourly(as_of.where(F.col("hour") >= cut)))
 
 
 def build_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -646,7 +648,7 @@ def trailing_weekday_median(spark: SparkSession, data_dir: str, weeks: int = 3)
 
 
 def _band(inp: Inputs) -> DataFrame:
-    series = cut_lineage(forecast.build_series(rollups.with_rates(_restated_daily(inp))))
+    series = cut_lineage(forecast.build_series(rollups.with_rates(_comparable_daily(inp))))
     lo, hi = dt.date.fromisoformat(TRAIN_START), dt.date.fromisoformat(TRAIN_END)
     return forecast.forecast_band(series, F.col("day").between(F.lit(lo), F.lit(hi)))
 
@@ -665,7 +667,7 @@ def score_forecast(spark: SparkSession, data_dir: str, run_id: str = "forecast")
 
 def gate_anomalies(spark: SparkSession, data_dir: str, min_requests: int = 5000, min_share: float = 0.005) -> DataFrame:
     inp = _inputs(spark, data_dir)
-    return forecast.gate_anomalies(_scored(inp), _restated_daily(inp), min_requests, min_share)
+    return forecast.gate_anomalies(_scored(inp), _comparable_daily(inp), min_requests, min_share)
 
 
 def top_anomalies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -699,7 +701,7 @@ def forecast_alerts(spark: SparkSession, data_dir: str, run_id: str = "forecast"
     root = posixpath.join(run_store(inp, "published"), "forecasts", f"run_id={run_id}")
     tables.refresh_table(_scored(inp, run_id), posixpath.join(root, "scores"))
     scored = tables.read_table(spark, posixpath.join(root, "scores"))
-    gated = forecast.gate_anomalies(scored, _restated_daily(inp))
+    gated = forecast.gate_anomalies(scored, _comparable_daily(inp))
     hierarchy = forecast.segment_hierarchy(inp.dims().current("geo_devices"), scored.select("dim_name", "dim_value"))
     medians = forecast.trailing_weekday_median(scored.select("day", *forecast.SERIES_KEY, "y"))
     alerts = forecast.rank_alerts(
