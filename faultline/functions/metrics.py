@@ -88,11 +88,6 @@ def upper_median(c: str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}` DESC)")
 
 
-def median(c: str | Column) -> Column:
-    """Aggregate: exact median, the mean of the two middle values for an even count."""
-    return F.median(col(c))
-
-
 def log_mean(a: Column, b: Column) -> Column:
     """Logarithmic mean L(a, b) = (a - b) / ln(a / b), with L(a, a) = a.
 

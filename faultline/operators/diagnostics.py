@@ -192,17 +192,24 @@ def baseline_contamination(events: DataFrame, dims: Dimensions, start: str, end:
 def unbooked_traffic(events: DataFrame, dims: Dimensions, price_book: DataFrame, fill_book: DataFrame) -> DataFrame:
     """Per day, the traffic whose driver cell is missing from a book: what the
     expected-value tables silently leave out."""
-    priced = with_country_driver(events.where(F.col("is_impression") == 1), dims, "driver")
-    p_miss = priced.join(price_book.select(F.col("country").alias("driver"), "ad_format"), ["driver", "ad_format"], "left_anti")
-    tiered = with_tier_driver(events, dims, "driver")
-    f_miss = tiered.join(fill_book.select(F.col("tier").alias("driver"), "ad_format"), ["driver", "ad_format"], "left_anti")
-
-    def per_day(df: DataFrame, book: str) -> DataFrame:
-        return df.groupBy(day_of("event_time").alias("day"), F.lit(book).alias("book"), "driver", "ad_format").agg(
-            F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue")
+    shown = F.col("is_impression") == 1
+    cells = with_tier_driver(with_country_driver(events, dims), dims).groupBy(
+        day_of("event_time").alias("day"), "tier", "country", "ad_format"
+    ).agg(
+        F.count("*").alias("rows"), F.sum("revenue").alias("revenue"),
+        F.count_if(shown).alias("shown"), F.sum(F.when(shown, F.col("revenue"))).alias("shown_revenue"),
+    )
+
+    def missing(book: str, known: DataFrame, driver: str, rows: str, revenue: str) -> DataFrame:
+        """Events are summed by then, so the book is compared with cells, not with traffic."""
+        left_out = cells.where(F.col(rows) > 0).join(known.select(driver, "ad_format"), [driver, "ad_format"], "left_anti")
+        return left_out.groupBy("day", F.lit(book).alias("book"), F.col(driver).alias("driver"), "ad_format").agg(
+            F.sum(rows).alias("rows"), F.sum(revenue).alias("revenue")
         )
 
-    return per_day(p_miss, "price").unionByName(per_day(f_miss, "fill"))
+    return missing("price", price_book, "country", "shown", "shown_revenue").unionByName(
+        missing("fill", fill_book, "tier", "rows", "revenue")
+    )
 
 
 def unmatched_ids_daily(events: DataFrame, dims: Dimensions) -> DataFrame:

@@ -83,7 +83,7 @@ def load_ad_events(spark: SparkSession, data_dir: str, batch_id: str = "ad_event
     batch; rerunning the same batch replaces it, a new batch id appends."""
     inp = _inputs(spark, data_dir)
     path = posixpath.join(run_store(inp, "store"), "events")
-    tables.store_events(inp.events(), path, batch_id)
+    tables.store_events(inp.events(), path, batch_id, inp.event_bytes() // tables.FILE_BYTES + 1)
     return tables.read_event_store(spark, path).where(F.col("batch") == batch_id).drop("batch")
 
 
@@ -444,7 +444,9 @@ def evidence_table(spark: SparkSession, data_dir: str) -> DataFrame:
 @detached
 def incident_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     n = Nightly(_inputs(spark, data_dir))
-    return incidents.incident_reach_approx(n.incidents(), n.inputs.labelled())
+    first, last = n.incidents().agg(F.min("day"), F.max("day")).first()
+    events = n.events().where(bk.in_window(first, last) if first else F.lit(False))
+    return incidents.incident_reach_approx(n.incidents(), label_events(events, n.inputs.dims()))
 
 
 # ---------------------------------------------------------------- root-cause analysis
@@ -716,9 +718,17 @@ def forecast_alerts(spark: SparkSession, data_dir: str, run_id: str = "forecast"
 # ---------------------------------------------------------------- new data drops
 
 def score_new_batch(spark: SparkSession, data_dir: str, drop_start: dt.datetime = SNAPSHOT_CUT) -> DataFrame:
-    from faultline.plans.batches import score_new_batch as run
+    """Append the drop of events from ``drop_start`` on and return its incident timeline.
 
-    return run(_inputs(spark, data_dir), drop_start)
+    The drop joins the event store as a batch of its own and the hourly rollup is
+    brought up to date.  Only the drop's events are scored, with books learned on
+    the history before; what was expected earlier is read from the store."""
+    inp = _inputs(spark, data_dir)
+    name, deliveries = f"drop-{drop_start:%Y%m%dT%H%M%S}", (drops.Drop(until=drop_start), drops.Drop(drop_start))
+    tables.store_events(deliveries[1].rows(inp.events()), posixpath.join(run_store(inp, "store"), "drops"), name)
+    stored_marginal_1h(inp)
+    ledger = AlertLedger(inp, deliveries, posixpath.join(input_store(inp), "lifecycle", name))
+    return ledger.timeline(2).where(F.col("day") >= F.lit(drop_start.date()))
 
 
 # ---------------------------------------------------------------- streaming
@@ -762,5 +772,11 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     from faultline.streaming import rollups as st
 
     inp = _inputs(spark, data_dir)
-    n = Nightly(inp)
-    return st.stream_alerts(_landing(inp), inp.dims(), n.price_book(), n.fill_book(), _stream_store(inp, "alerts"))
+    n, store = Nightly(inp), _stream_store(inp, "alerts")
+    # The sums of earlier batches rest on these books, so a restart must find the same ones.
+    books = [(posixpath.join(store, "books", name), learn) for name, learn in (("price", n.price_book), ("fill", n.fill_book))]
+    for path, learn in books:
+        if not tables.is_complete(spark, path):
+            tables.refresh_table(learn(), path)
+    price, fill = (tables.read_table(spark, path) for path, _ in books)
+    return st.stream_alerts(_landing(inp), inp.dims(), price, fill, store)

@@ -91,8 +91,8 @@ class AlertLedger:
 
         return self._once("expected", number, build)
 
-    def alerts(self, number: int) -> DataFrame:
-        """The alerts after delivery ``number``, from all events so far."""
+    def timeline(self, number: int) -> DataFrame:
+        """The incident timeline after delivery ``number``, from all events so far."""
 
         def build() -> DataFrame:
             parts = [self._expected(n) for n in range(self._trained(number), number + 1)]
@@ -100,12 +100,15 @@ class AlertLedger:
             sums = merge_rollups(functools.reduce(DataFrame.unionByName, parts), keys, [c for c in parts[0].columns if c not in keys])
             revenue, fills = expected.split_expected(sums)
             daily = sums.where("dimension = 'TOTAL'").select("day", F.col("rows").alias("requests"))
-            timeline = incidents.incident_timeline(
+            return incidents.incident_timeline(
                 incidents.collapse_incidents(detect.score_alerts(fills, revenue)), detect.volume_alerts(daily)
             )
-            return timeline.withColumn("alert_id", incidents.alert_id()).withColumnRenamed("root_cause_segment", "segment").select(*STATE)
 
-        return self._once("alerts", number, build)
+        return self._once("timeline", number, build)
+
+    def alerts(self, number: int) -> DataFrame:
+        rows = self.timeline(number).withColumn("alert_id", incidents.alert_id())
+        return rows.withColumnRenamed("root_cause_segment", "segment").select(*STATE)
 
     def messages(self, number: int) -> DataFrame:
         """What delivery ``number`` had to say; written once."""

@@ -152,39 +152,33 @@ def read_dimension_store(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def snapshots_from_store(store: DataFrame, table: str) -> DataFrame:
-    """Rebuild one dimension table (wide) from the long dimension store."""
-    key, labels = DIMENSION_TABLES[table]
-    wide = (
-        store.where(F.col("source") == table)
-        .groupBy("id", "valid_from", "valid_to")
-        .pivot("attribute", labels)
-        .agg(F.first("label"))
-    )
-    return wide.select(F.col("id").alias(key), *labels, "valid_from", "valid_to")
-
-
 EVENT_STORE_SCHEMA = T.StructType(
     EVENT_SCHEMA.fields + [T.StructField("month", T.StringType()), T.StructField("batch", T.StringType())]
 )
 
 
-def store_events(events: DataFrame, path: str, batch_id: str) -> None:
+#: Input bytes behind each file of the event store.
+FILE_BYTES = 256 << 20
+
+
+def store_events(events: DataFrame, path: str, batch_id: str, files: int | None = None) -> None:
     """Write one batch of events into the event store.
 
     Each batch has a folder of its own with a partition per month, so writing a
     batch id again replaces all of it, months that it no longer has included; a
     new batch id appends.  Rows are range-partitioned and sorted by hour, app
     and time, so time filters skip files by Parquet statistics and an app's
-    busy hour is split over tasks.  Duplicates are
-    kept: the fact has no event id and a replayed block counts twice.
+    busy hour is split over tasks.  ``files`` is their number (default: Spark's
+    shuffle partitions).  Duplicates are kept: the fact has no event id and a
+    replayed block counts twice.
     """
     hour = hour_of("event_time")
+    order = ["month", hour, "app_id", "event_time"]
     (
         normalize_events(events)
         .withColumn("month", month_of("event_time"))
-        .repartitionByRange("month", hour, "app_id", "event_time")
-        .sortWithinPartitions("month", hour, "app_id", "event_time")
+        .repartitionByRange(*([files] if files else []), *order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month")
