@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from faultline.session import cut_lineage
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^<>]*)>|<[!?][^>]*>", re.S)
+#: Comments, tags and declarations.  A quoted attribute may hold any character;
+#: if its quotes do not pair up, the tag ends at the next bracket.
+MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+(?=>)|[^<>]*)>|<[!?][^>]*>""", re.S
+)
 MARKS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACES = re.compile(r"[ \t-\r]+")
 DIGITS = re.compile(r"\d+")
@@ -33,13 +37,20 @@ ASIDE = frozenset("aside button footer form head header label nav select".split(
 #: The same, told by a word of the class, id or role, unless the element holds
 #: most of the page's text: wrappers are often named after what else they hold.
 ASIDE_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comment(?:s|[_-]?(?:list|area|form|thread|section))?|complementary|consent|contentinfo|cookies?|disqus"
     r"|footer|header|login|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search"
     r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
 #: Elements that such words never mark.
-UNMARKED = frozenset("article body html main".split())
+UNMARKED = frozenset("body html main".split())
+#: Elements with text of their own; the word must be a whole class, id or role there.
+TEXT = frozenset("a b blockquote em figcaption figure h1 h2 h3 h4 h5 h6 i p pre span strong".split())
+#: Elements that end when the next of their kind starts, unless a new table or list lies between.
+FOLLOWED = {
+    "td": ("td th", "table"), "th": ("td th", "table"), "tr": ("tr", "table"), "li": ("li", "ul ol"), "p": ("p", "td li div"),
+    "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"),
+}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -88,6 +99,16 @@ def read_page(source: str) -> Page:
             path = tuple(o.token for o in stack if o.token)
             page.lines.append(Line(path, any(o.aside for o in stack), text, marks_around()))
 
+    def follow(name: str) -> None:
+        """Close the element before, if its end tag was left out."""
+        alike, within = (words.split() for words in FOLLOWED.get(name, ("", "")))
+        for i in range(len(stack) - 1, -1, -1) if alike else ():
+            if stack[i].name in within:
+                return
+            if stack[i].name in alike:
+                del stack[i:]
+                return
+
     while match := MARKUP.search(source, at):
         words.append(source[at : match.start()])
         at = match.end()
@@ -110,15 +131,19 @@ def read_page(source: str) -> Page:
             continue
         if name in BLOCKS:
             flush()
+            follow(name)
         elif name == "br":
             words.append(" ")
         if name in VOID or match[3].endswith("/"):
             continue
         marks = " ".join(next(filter(None, m), "") for m in MARKS.findall(match[3]))
         hidden = re.search(r"display\s*:\s*none|(?:^|\s)hidden(?:\s|=|$)", match[3], re.I) is not None
-        marked = match.start() if name not in UNMARKED and marks and ASIDE_MARKS.search(marks) else None
+        named = any(map(ASIDE_MARKS.fullmatch, marks.split())) if name in TEXT else ASIDE_MARKS.search(marks)
+        marked = match.start() if name not in UNMARKED and named else None
         token = f"{name} {DIGITS.sub('#', marks)}".strip() if name in CONTAINERS else None
-        stack.append(Open(name, token, name in ASIDE or hidden, marked))
+        # The header of an article holds its headline.
+        aside = name in ASIDE and not (name == "header" and any(o.name in ("article", "main") for o in stack))
+        stack.append(Open(name, token, aside or hidden, marked))
         if token and not any(o.aside for o in stack):
             seen.append((tuple(o.token for o in stack if o.token), marks_around()))
     words.append(source[at:])
@@ -166,10 +191,23 @@ def main_slot(tokens: Iterable[tuple[tuple[str, ...], int]]) -> tuple[str, ...]
 
 def main_text(source: str | None, slot: str | None) -> str:
     """Text inside the given layout element; without one, the page is judged
-    by its own layout."""
+    by its own layout.
+
+    Articles beside the chosen one belong to the text, whatever their class.  If
+    the element is only known by its size, so do headings and paragraphs that
+    stand right beside it."""
     page = read_page(source or "")
     path = tuple(slot.split("\t")) if slot else main_slot(slot_sizes(page).items()) or ()
-    return "\n".join(x.text for x in page.lines if not x.aside and x.path[: len(path)] == path)
+    around, kind = path[:-1], path[-1].split(" ")[0] if path else ""
+
+    def belongs(line: tuple[str, ...]) -> bool:
+        if line[: len(path)] == path:
+            return True
+        if kind == "article":
+            return line[: len(around)] == around and line[len(around) : len(path)] != () and line[len(around)].split(" ")[0] == kind
+        return kind != "main" and line == around
+
+    return "\n".join(x.text for x in page.lines if not x.aside and belongs(x.path))
 
 
 def layout_key(page: Page) -> str:
