@@ -28,6 +28,7 @@ from faultline.operators.enrich import Dimensions, attach_labels, label_events
 from faultline.operators.evidence import evidence_table as build_evidence
 from faultline.operators.onset import onset_recovery as find_onsets
 from faultline.plans import drops
+from faultline.plans.backfill import backfill_marginal, read_rollup_store
 from faultline.plans.current import keep_current, mark_current
 from faultline.plans.inputs import Inputs
 from faultline.plans.late_labels import apply_labels
@@ -82,7 +83,7 @@ def load_ad_events(spark: SparkSession, data_dir: str, batch_id: str = "ad_event
     """Load the ad-request file into the month-partitioned event store as one
     batch; rerunning the same batch replaces it, a new batch id appends."""
     inp = _inputs(spark, data_dir)
-    path = posixpath.join(run_store(inp, "store"), "events")
+    path = posixpath.join(input_store(inp), "events")
     tables.store_events(inp.events(), path, batch_id, inp.event_bytes() // tables.FILE_BYTES + 1)
     return tables.read_event_store(spark, path).where(F.col("batch") == batch_id).drop("batch")
 
@@ -190,10 +191,8 @@ def rollup_os_country_1h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_rollups(spark: SparkSession, data_dir: str, months: list[str] | None = None) -> DataFrame:
-    """Load the events into the store, then rebuild the hourly marginal rollup
-    of the chosen months (default: all present) from stored events."""
-    from faultline.plans.backfill import backfill_marginal
-
+    """Rebuild the hourly marginal rollup of the chosen months (default: all
+    present) from stored events, which are loaded first if they were not yet."""
     inp = _inputs(spark, data_dir)
     root = input_store(inp)
     events_path = posixpath.join(root, "events")
@@ -418,14 +417,12 @@ def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages for the incident timeline, stored by day so a rerun replaces a
-    day's messages instead of emitting an id twice."""
+    """Messages for the incident timeline.  A rerun replaces them, so no id is sent
+    twice and an incident that no longer holds leaves no message behind."""
     n = Nightly(_inputs(spark, data_dir))
-    path = posixpath.join(run_store(n.inputs, "published"), "outbox")
-    box = incidents.alert_outbox(n.timeline()).withColumn("outbox_day", F.col("window_start").cast("string"))
-    tables.write_partitions(box, path, ["outbox_day"])
-    days = n.timeline().select(F.col("day").cast("string").alias("outbox_day")).distinct()
-    return spark.read.schema(box.schema).parquet(path).join(days, "outbox_day", "left_semi").drop("outbox_day")
+    path = posixpath.join(run_store(n.inputs, "published"), "outbox_messages")
+    tables.refresh_table(incidents.alert_outbox(n.timeline()), path)
+    return tables.read_table(spark, path)
 
 
 @detached
@@ -437,8 +434,9 @@ def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @detached
 def evidence_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = _inputs(spark, data_dir)
-    return build_evidence(inp.events(), stored_marginal_1h(inp, _window_months(FILL_WINDOWS)), "fill_rate", FILL_WINDOWS)
+    """What speaks for and against each explanation of the fill-rate drop, with a
+    query per row that computes its value again."""
+    return build_evidence(stored_marginal_1h(_inputs(spark, data_dir)), "fill_rate", FILL_WINDOWS)
 
 
 @detached
@@ -451,9 +449,18 @@ def incident_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- root-cause analysis
 
+def live_marginal_1h(inp: Inputs, months: list[str] | None = None) -> DataFrame:
+    """The hourly rollup as the event stream has it, ahead of the next nightly run."""
+    return read_rollup_store(inp.spark, posixpath.join(_stream_store(inp, "marginal_1h"), "rollup"), months)
+
+
 @detached
-def rca_scan(spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS) -> DataFrame:
-    return rca.rca_scan(stored_marginal_1h(_inputs(spark, data_dir), _window_months(win)), metric, win)
+def rca_scan(
+    spark: SparkSession, data_dir: str, metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS, live: bool = False
+) -> DataFrame:
+    """Rank the dimensions by how concentrated a move is; ``live`` reads the streamed rollup."""
+    rollup = live_marginal_1h if live else stored_marginal_1h
+    return rca.rca_scan(rollup(_inputs(spark, data_dir), _window_months(win)), metric, win)
 
 
 def top_segment(rollup_1h: DataFrame, metric: str, win: rca.Windows) -> tuple[str, str] | None:

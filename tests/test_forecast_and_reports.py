@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.operators import forecast
+from faultline.operators import evidence, forecast
 from faultline.plans import jobs
 from faultline.plans.inputs import Inputs
 from faultline.plans.nightly import Nightly
@@ -84,7 +84,18 @@ def test_onset_and_evidence_have_rows(spark):
     ev = jobs.evidence_table(spark, folder).orderBy("step").collect()
     assert [r["step"] for r in ev] == list(range(1, len(ev) + 1))
     assert {r["status"] for r in ev} <= {"confirmed", "cleared", "measured"}
-    assert any(r["claim"] == "revenue change from fill_rate" and r["status"] == "confirmed" for r in ev)
+    status = {r["claim"]: r["status"] for r in ev}
+    assert status["revenue change from fill_rate"] == "confirmed" and status["share of daily requests retained"] == "cleared"
+    assert status["render_rate moved as well"] == "cleared" and status["fill_rate follows its weekly season"] == "cleared"
+    rollup = jobs.stored_marginal_1h(Inputs(spark, folder)).cache()
+    for r in ev[::4]:
+        assert evidence.replay(rollup, r["query"]) == pytest.approx(r["value"])
+
+
+def test_scans_of_the_streamed_rollup_give_the_same_rows(spark):
+    folder = data_dir("sf0.01")
+    jobs.stream_marginal_1h(spark, folder)
+    assert sorted(jobs.rca_scan(spark, folder, live=True).collect()) == sorted(jobs.rca_scan(spark, folder).collect())
 
 
 def test_hourly_breach_episodes_merge_consecutive_hours(spark):
