@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from faultline.functions.metrics import is_weekday, month_of
 from faultline.operators import books as bk
 from faultline.operators import detect, diagnosis, diagnostics, expected, forecast, incidents, rca, rollups
+from faultline.operators.breaks import minute_breaks
 from faultline.operators.causes import search_causes
 from faultline.operators.daily import diagnose_days
 from faultline.operators.drivers import select_book_drivers as choose_drivers
 from faultline.operators.enrich import Dimensions, attach_labels, label_events
 from faultline.operators.evidence import evidence_table as build_evidence
 from faultline.operators.onset import onset_recovery as find_onsets
+from faultline.operators.sweep import entity_findings as find_entities
 from faultline.plans import drops
 from faultline.plans.backfill import backfill_marginal, read_rollup_store
 from faultline.plans.current import keep_current, mark_current
@@ -393,6 +395,13 @@ def onset_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_onsets(stored_marginal_1h(n.inputs), n.episodes())
 
 
+@detached
+def onset_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which each rate or price episode began and ended, with their uncertainty."""
+    n = Nightly(_inputs(spark, data_dir))
+    return minute_breaks(label_events(n.events(), n.inputs.dims()), n.episodes())
+
+
 @detached
 def rank_by_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.rank_by_impact(Nightly(_inputs(spark, data_dir)).episodes())
@@ -553,6 +562,13 @@ def entity_sweep(spark: SparkSession, data_dir: str, id_col: str = "app_id", met
     return rca.entity_sweep(_inputs(spark, data_dir).events(), id_col, metric, win, k)
 
 
+def entity_findings(
+    spark: SparkSession, data_dir: str, id_col: str = "app_id", metric: str = "fill_rate", win: rca.Windows = FILL_WINDOWS, limit: float = 0.05
+) -> DataFrame:
+    """Every app's or advertiser's own change, with a limit on the share of false findings."""
+    return find_entities(_inputs(spark, data_dir).events(), id_col, metric, win, limit)
+
+
 def lmdi_attribution(spark: SparkSession, data_dir: str, win: rca.Windows = FILL_WINDOWS, segment: tuple[str, str] | None = None) -> DataFrame:
     inp = _inputs(spark, data_dir)
     ev = inp.events() if segment is None else inp.labelled()
