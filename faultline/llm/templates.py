@@ -1,4 +1,9 @@
-"""Main text of web pages, found through the template that a host's pages share."""
+"""Main text of web pages, found through the template that a host's pages share.
+
+A page consists of tokens: its layout elements and its lines of text.  Tokens
+that occur equally often on every page of a host form a class.  A line in the
+class of an element around it is printed by the template; what differs
+between pages fills the template's slots, and the main slot holds the article."""
 
 from __future__ import annotations
 
@@ -6,6 +11,7 @@ import html
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 import pandas as pd
 import pyarrow as pa
@@ -189,9 +195,15 @@ def main_slot(tokens: Iterable[tuple[tuple[str, ...], int]]) -> tuple[str, ...]
     return max((p for p in sizes if sizes[p] >= 0.9 * most), key=lambda p: (len(p), sizes[p], p))
 
 
-def main_text(source: str | None, slot: str | None) -> str:
-    """Text inside the given layout element; without one, the page is judged
-    by its own layout.
+def line_key(line: Line) -> int:
+    """A 64-bit hash of a line's text and place."""
+    data = "\t".join((*line.path, "", line.text)).encode("utf-8", "surrogatepass")
+    return xxhash.xxh64_intdigest(data) - (1 << 63)
+
+
+def main_text(source: str | None, slot: str | None, printed: Iterable[int] = ()) -> str:
+    """Text inside the given layout element, without the ``printed`` lines of the
+    template; without an element, the page is judged by its own layout.
 
     Articles beside the chosen one belong to the text, whatever their class.  If
     the element is only known by its size, so do headings and paragraphs that
@@ -207,7 +219,8 @@ def main_text(source: str | None, slot: str | None) -> str:
             return line[: len(around)] == around and line[len(around) : len(path)] != () and line[len(around)].split(" ")[0] == kind
         return kind != "main" and line == around
 
-    return "\n".join(x.text for x in page.lines if not x.aside and belongs(x.path))
+    keys = frozenset(printed)
+    return "\n".join(x.text for x in page.lines if not x.aside and belongs(x.path) and not (keys and line_key(x) in keys))
 
 
 def layout_key(page: Page) -> str:
@@ -215,46 +228,94 @@ def layout_key(page: Page) -> str:
     return xxhash.xxh64_hexdigest(repr(sorted(page.tokens.items())))
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """The article slot of each layout, from ``host`` and ``html``.
+TOKENS = {
+    "host": pa.string(), "layout": pa.string(), "path": pa.string(), "once": pa.bool_(), "line": pa.int64(),
+    "n": pa.int64(), "size": pa.int64(), "vector": pa.decimal128(38, 0),
+}
 
-    Words are never part of a layout, so a sentence that many pages share stays
-    text.  Pages with the same layout first choose a slot among the elements
-    that occur once on them, and article and main elements.  A layout's final
-    slot is the one of its elements that most of the host's pages with that
-    element chose: a wrapper around every page loses to the article inside it,
-    and one odd page changes nothing for the others.  Groups are as large as a
-    layout, however many pages a host has.  Returns host, layout and slot.
-    """
+
+def page_tokens(pages: DataFrame) -> DataFrame:
+    """Layout elements and lines of all pages, added up per task.
+
+    ``vector`` is the sum of hash(page) x occurrences: equal for two tokens of a
+    host if they occur equally often on every page, and it adds up without
+    bringing a host's pages together.  ``n`` counts pages, ``size`` characters
+    of text.  A line is known by its hash and the path around it."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, str, str, bool], list[int]] = {}
+        found: dict[tuple, list[int]] = {}
+
+        def add(key: tuple, n: int, size: int, vector: int) -> None:
+            entry = found.setdefault(key, [0, 0, 0])
+            entry[0] += n
+            entry[1] += size
+            entry[2] += vector
+
         for batch in batches:
             for host, source in zip(*(c.to_pylist() for c in batch.columns)):
                 page = read_page(source or "")
                 sizes, layout = slot_sizes(page), layout_key(page)
+                mark = xxhash.xxh64_intdigest((source or "").encode("utf-8", "surrogatepass")) >> 2
                 for path, n in page.tokens.items():
-                    entry = found.setdefault((host, layout, "\t".join(path), n == 1), [0, 0])
-                    entry[0] += 1
-                    entry[1] += sizes[path]
-            if len(found) > 50_000:
-                yield rows(found)
-                found.clear()
+                    add((host, layout, "\t".join(path), n == 1, None), 1, sizes[path], mark * n)
+                seen = set()
+                for line in page.lines:
+                    if not line.aside:
+                        key = line_key(line)
+                        add((host, None, "\t".join(line.path), None, key), key not in seen, len(line.text), mark)
+                        seen.add(key)
+                if len(found) > 50_000:
+                    yield rows(found)
+                    found.clear()
         yield rows(found)
 
-    def rows(found: dict[tuple[str, str, str, bool], list[int]]) -> pa.RecordBatch:
-        columns = list(zip(*((*k, *v) for k, v in found.items()))) or [()] * 6
-        kinds = [*[pa.string()] * 3, pa.bool_(), *[pa.int64()] * 2]
-        return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "layout", "path", "once", "n", "size"])
+    def rows(found: dict[tuple, list[int]]) -> pa.RecordBatch:
+        columns = list(zip(*((*k, *v[:2], Decimal(v[2])) for k, v in found.items()))) or [()] * len(TOKENS)
+        return pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, TOKENS.values())], list(TOKENS))
+
+    kinds = "host string, layout string, path string, once boolean, line long, n long, size long, vector decimal(38,0)"
+    return pages.select("host", "html").mapInArrow(task, kinds)
+
+
+def printed_lines(elements: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines that belong to the template: host, path and line.
+
+    Such a line has the occurrence vector of an element around it.  A class is
+    valid only if it leaves most of the element's text to slots; otherwise
+    the pages are copies of each other, and their text is no template."""
+    whole = elements.groupBy("host", F.col("path").alias("around")).agg(
+        F.sum("vector").alias("vector"), F.sum("size").alias("room")
+    )
+    parts = F.split("path", "\t")
+    inside = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "\t"))
+    alike = lines.select("host", "path", "line", "size", "vector", F.explode(inside).alias("around")).join(whole, ["host", "around", "vector"])
+    valid = alike.groupBy("host", "around").agg(F.sum("size").alias("fixed"), F.first("room").alias("room")).where("2 * fixed <= room")
+    return alike.join(valid.select("host", "around"), ["host", "around"]).select("host", "path", "line").distinct()
+
+
+def host_templates(pages: DataFrame, least: int = 10) -> DataFrame:
+    """The article slot and the printed lines of each layout, from ``host`` and ``html``.
+
+    Pages with the same layout first choose a slot among the elements that
+    occur once on them, and article and main elements.  A layout's final
+    slot is the one of its elements that most of the host's pages with that
+    element chose: a wrapper around every page loses to the article inside it,
+    and one odd page changes nothing for the others.  A line can only be
+    printed by the template if it is on ``least`` pages or more, and on every page
+    that has the element around it, so a sentence that many articles share
+    stays text.  No group is larger than a layout, however many pages a
+    host has.  Returns host, layout, slot and printed.
+    """
 
     @F.pandas_udf("string")
     def slot(paths: pd.Series, sizes: pd.Series) -> pd.Series:
         best = [main_slot((tuple(p.split("\t")), s) for p, s in zip(*c)) for c in zip(paths, sizes)]
         return pd.Series(["\t".join(b) if b else None for b in best], dtype=object)
 
-    tokens = pages.select("host", "html").mapInArrow(task, "host string, layout string, path string, once boolean, n long, size long")
-    sums = [F.sum(c).alias(c) for c in ("n", "size")]
-    elements = cut_lineage(tokens.groupBy("host", "layout", "path", "once").agg(*sums).where("size > 0"))
+    sums = [F.sum(c).alias(c) for c in ("n", "size", "vector")]
+    tokens = page_tokens(pages).groupBy("host", "layout", "path", "once", "line").agg(*sums)
+    kept = cut_lineage(tokens.where(F.col("line").isNull() & (F.col("size") > 0) | (F.col("n") >= least)))
+    elements, lines = kept.where("line IS NULL").drop("line"), kept.where("line IS NOT NULL")
     named = F.col("path").rlike(r"(?:^|\t)(?:article|main)(?: [^\t]*)?$")
     valid = elements.where(F.col("once") | named).groupBy("host", "layout").agg(
         F.collect_list("path").alias("paths"), F.collect_list("size").alias("sizes"), F.max("n").alias("n")
@@ -263,7 +324,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
     shares = elements.groupBy("host", "path").agg(F.sum("n").alias("all")).join(chosen, ["host", "path"])
     rated = elements.join(shares.select("host", "path", (F.col("chosen") / F.col("all")).alias("share")), ["host", "path"])
     order = F.struct(named.alias("named"), "share", F.size(F.split("path", "\t")).alias("depth"), "path")
-    return rated.groupBy("host", "layout").agg(F.max_by("path", order).alias("slot"))
+    slots = rated.groupBy("host", "layout").agg(F.max_by("path", order).alias("slot"))
+    # Each page of a layout has all of these lines, so a layout has no more than one page does.
+    printed = elements.join(printed_lines(elements, lines), ["host", "path"])
+    return slots.join(printed.groupBy("host", "layout").agg(F.collect_set("line").alias("printed")), ["host", "layout"], "left")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -279,10 +343,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
         return pd.Series([layout_key(read_page(s or "")) for s in sources], dtype=object)
 
     @F.pandas_udf("string")
-    def text(sources: pd.Series, slots: pd.Series) -> pd.Series:
-        return pd.Series([main_text(s, slot) for s, slot in zip(sources, slots)], dtype=object)
+    def text(sources: pd.Series, slots: pd.Series, printed: pd.Series) -> pd.Series:
+        return pd.Series([main_text(s, slot, lines) for s, slot, lines in zip(sources, slots, printed)], dtype=object)
 
     keyed = pages.select("page_id", "url", "html", host.alias("host"), layout("html").alias("layout"))
     same = (F.col("host") == F.col("_host")) & (F.col("layout") == F.col("_layout"))
-    out = keyed.join(templates, same, "left").select("page_id", "url", text("html", "slot").alias("text"))
+    lines = F.coalesce("printed", F.array().cast("array<long>"))
+    out = keyed.join(templates, same, "left").select("page_id", "url", text("html", "slot", lines).alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))
