@@ -28,6 +28,7 @@ from faultline.operators.drivers import select_book_drivers as choose_drivers
 from faultline.operators.enrich import Dimensions, attach_labels, label_events
 from faultline.operators.evidence import evidence_table as build_evidence
 from faultline.operators.onset import onset_recovery as find_onsets
+from faultline.operators.reconcile import reconcile_forecast
 from faultline.operators.sweep import entity_findings as find_entities
 from faultline.plans import drops
 from faultline.plans.backfill import backfill_marginal, read_rollup_store
@@ -717,6 +718,14 @@ def cross_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.cross_check_alerts(scored, medians)
 
 
+def own_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request forecasts that add up over all segments, and what each segment's parent does not explain."""
+    inp = _inputs(spark, data_dir)
+    band = cut_lineage(_band(inp))
+    hierarchy = forecast.segment_hierarchy(inp.dims().current("geo_devices"), band.select("dim_name", "dim_value"))
+    return reconcile_forecast(band, hierarchy)
+
+
 def forecast_alerts(spark: SparkSession, data_dir: str, run_id: str = "forecast") -> DataFrame:
     """Ranked forecast alerts, at most one of which fires per day.
 
