@@ -330,13 +330,19 @@ def host_templates(pages: DataFrame, least: int = 10) -> DataFrame:
     return slots.join(printed.groupBy("host", "layout").agg(F.collect_set("line").alias("printed")), ["host", "layout"], "left")
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, sent_bytes: int = 32 << 20) -> DataFrame:
     """Main text of every page: page_id, url, text and n_chars.
 
     Pages without a url form one host.  Null and empty pages have no text.
+    Templates of up to ``sent_bytes`` in all go to every task, so that no page
+    moves; more of them are joined by a shuffle of the pages, with the same result.
     """
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit(""))
-    templates = host_templates(pages.select(host.alias("host"), "html")).withColumnsRenamed({"host": "_host", "layout": "_layout"})
+    templates = cut_lineage(host_templates(pages.select(host.alias("host"), "html")))
+    row_bytes = F.octet_length(F.concat_ws("", "host", "layout", "slot")) + 8 * F.coalesce(F.array_size("printed"), F.lit(0)) + 64
+    if (templates.agg(F.sum(row_bytes)).first()[0] or 0) <= sent_bytes:
+        templates = F.broadcast(templates)
+    templates = templates.withColumnsRenamed({"host": "_host", "layout": "_layout"})
 
     @F.pandas_udf("string")
     def layout(sources: pd.Series) -> pd.Series:
