@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from faultline.functions.metrics import ratio
 from faultline.operators.rca import Windows, event_terms, tag_windows
+from faultline.session import cut_lineage
 
 #: Chebyshev coefficients of the complementary error function, by rising power.
 ERFC = [
@@ -71,7 +72,8 @@ def entity_findings(events: DataFrame, id_col: str, metric: str, win: Windows, l
         *[F.sum(F.when(when, F.col(c)).otherwise(0.0)).alias(f"{c}{i}") for c in "sd" for i, when in enumerate((~test, test))],
         F.sum(F.col("s") * F.col("s")).alias("q"),
     )
-    rates = sums.where("d0 > 0 AND d1 > 0").withColumns({"r0": ratio("s0", "d0"), "r1": ratio("s1", "d1")})
+    # All further steps read the sums per id, never the events again.
+    rates = cut_lineage(sums).where("d0 > 0 AND d1 > 0").withColumns({"r0": ratio("s0", "d0"), "r1": ratio("s1", "d1")})
     judged = (F.col("d0") >= least) & (F.col("d1") >= least)
     inner = F.col("q") - F.col("d0") * F.col("r0") ** 2 - F.col("d1") * F.col("r1") ** 2
     common = rates.withColumn("inner", F.greatest(inner, F.lit(0.0))).where(judged).agg(
@@ -98,4 +100,4 @@ def entity_findings(events: DataFrame, id_col: str, metric: str, win: Windows, l
         "id", "r0", "r1", "expected", F.col("d1").alias("test_den"), (gap * trusted).alias("own_change"), "z", two_sided_p(F.col("z")).alias("p")
     )
     tests = tests.withColumn("p", F.when(F.col("z").isNotNull(), F.col("p")))
-    return within_false_share(tests, limit)
+    return within_false_share(cut_lineage(tests), limit)

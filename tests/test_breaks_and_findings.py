@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,8 +64,8 @@ def apps(spark, seed, fallen=(), n=300, each=200):
     late = np.tile(np.arange(2 * each) >= each, n)
     odds = (0.4 + 0.5 * draw.random(n))[app] * np.where(late, 0.9, 1.0) * np.where(late & np.isin(app, fallen), 0.5, 1.0)
     rows = pd.DataFrame({"app_id": [f"a{i}" for i in app], "event_time": np.where(late, START + dt.timedelta(days=1), START), "is_filled": (draw.random(len(app)) < odds).astype(int)})
-    rows["event_time"] = pd.to_datetime(rows["event_time"])
-    return spark.createDataFrame(rows)
+    rows["event_time"] = pd.to_datetime(rows["event_time"]).dt.tz_localize("UTC").astype("datetime64[us, UTC]")
+    return spark.createDataFrame(pa.Table.from_pandas(rows))
 
 
 def test_random_apps_give_no_finding_and_fallen_apps_do(spark):
