@@ -56,9 +56,6 @@ class Inputs:
     def event_files(self) -> DataFrame:
         return self._files("ad_events")
 
-    def event_bytes(self) -> int:
-        return self.event_files().agg(F.sum("length")).first()[0] or 0
-
     def events(self) -> DataFrame:
         if self._events is None:
             self._events = read_events(self.spark, table_path(self.data_dir, "ad_events"))

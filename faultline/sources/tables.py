@@ -157,27 +157,29 @@ EVENT_STORE_SCHEMA = T.StructType(
 )
 
 
-#: Input bytes behind each file of the event store.
-FILE_BYTES = 256 << 20
+#: Events behind each file of the event store, which one task sorts.  Counted in
+#: rows, as well compressed events take twenty times their stored size in memory.
+FILE_ROWS = 2_000_000
 
 
-def store_events(events: DataFrame, path: str, batch_id: str, files: int | None = None) -> None:
+def store_events(events: DataFrame, path: str, batch_id: str) -> None:
     """Write one batch of events into the event store.
 
     Each batch has a folder of its own with a partition per month, so writing a
     batch id again replaces all of it, months that it no longer has included; a
     new batch id appends.  Rows are range-partitioned and sorted by hour, app
     and time, so time filters skip files by Parquet statistics and an app's
-    busy hour is split over tasks.  ``files`` is their number (default: Spark's
-    shuffle partitions).  Duplicates are kept: the fact has no event id and a
-    replayed block counts twice.
+    busy hour is split over tasks, whose number grows with that of the events.
+    Duplicates are kept: the fact has no event id and a replayed block counts
+    twice.
     """
     hour = hour_of("event_time")
     order = ["month", hour, "app_id", "event_time"]
+    files = events.count() // FILE_ROWS + 1
     (
         normalize_events(events)
         .withColumn("month", month_of("event_time"))
-        .repartitionByRange(*([files] if files else []), *order)
+        .repartitionByRange(files, *order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -27,6 +27,17 @@ def copied_input(tmp_path):
     return folder
 
 
+def test_tasks_that_store_events_have_bounded_rows(spark, tmp_path):
+    """Made-up events that compress to almost nothing."""
+    folder = copied_input(tmp_path)
+    row = spark.read.parquet(f"{data_dir('sf0.001')}/ad_events.parquet").limit(1)
+    many = spark.range(5_000_000).selectExpr("timestamp_seconds(1780272000 + id DIV 10) AS t").join(F.broadcast(row))
+    shutil.move(f"{folder}/ad_events.parquet", str(tmp_path / "old"))
+    many.withColumn("event_time", F.col("t")).drop("t").write.parquet(f"{folder}/ad_events.parquet")
+    stored = jobs.load_ad_events(spark, folder).groupBy(F.input_file_name()).count().agg(F.sum("count"), F.max("count")).first()
+    assert stored[0] == 5_000_000 and stored[1] <= 1.5 * 2_000_000
+
+
 def requests(df):
     return df.where("dimension = 'ad_format'").agg(F.sum("requests")).first()[0]
 
